@@ -71,8 +71,9 @@ def sector_performance_report(weeks: DataFrame) -> DataFrame:
                               (F.sum("n").over(newest_first) - F.col("n")).alias("offset"))
     in_week = Window.partitionBy("year", "week_number").orderBy(F.asc_nulls_first("sector"))
     return (weeks.join(F.broadcast(offsets), ["year", "week_number"])
-            .withColumn("position", (F.col("offset") + F.row_number().over(in_week)).cast("int"))
-            .drop("offset"))
+            .select("sector", "year", "week_number", "avg_daily_return_pct", "total_volume",
+                    "stocks_in_sector",
+                    (F.col("offset") + F.row_number().over(in_week)).cast("int").alias("position")))
 
 
 # -- trailing windows -----------------------------------------------------------

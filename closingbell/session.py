@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a local folder is shared by all its tasks.
+        root = "file://" + tempfile.mkdtemp(prefix="closingbell-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return root.rstrip("/")

@@ -80,6 +80,7 @@ class Warehouse:
         self.seed = seed.rstrip("/") if seed else None
         self.seed_files = dict(SEED_FILES if seed_files is None else seed_files)
         self._fs = _FileSystem(spark, self.root or self.seed)
+        self.last_written: str | None = None
 
     # -- reading -----------------------------------------------------------
     def table_path(self, name: str) -> str:
@@ -147,8 +148,9 @@ class Warehouse:
             # Sorted files let row-group statistics skip data on key predicates.
             shaped = shaped.sortWithinPartitions(*sort_by)
         obs = Observation(f"{name}_{kind}")
-        shaped.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(
-            self._next_version(name, kind))
+        target = self._next_version(name, kind)
+        shaped.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(target)
+        self.last_written = target
         return int(obs.get.get("rows", 0))
 
     def append(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> int:
@@ -163,6 +165,10 @@ class Warehouse:
         """
         return self._write(name, df, "full", sort_by)
 
+    def read_version(self, path: str, name: str) -> DataFrame:
+        """The rows of one written version, e.g. ``last_written``."""
+        return self.spark.read.schema(schemas.WAREHOUSE_TABLES[name]).parquet(path)
+
     def create(self, name: str) -> bool:
         """Creates an empty typed table unless it already exists; True if created."""
         if self.exists(name):
