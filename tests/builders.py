@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import SparkSession
 
@@ -29,12 +30,19 @@ def stock_row(stock_id, ticker, sector="IT", active=True, name=None):
     return (stock_id, ticker, name or f"{ticker} Ltd", sector, "NSE", active, T(2025, 1, 1))
 
 
-def fact_row(price_id, stock_id, day, close, open=None, high=None, low=None, vwap=None, volume=1000):
+SAME = object()  # stands for "equal to the close"
+
+
+def _price(x):
+    return None if x is None else decimal.Decimal(str(x)).quantize(decimal.Decimal("0.0001"))
+
+
+def fact_row(price_id, stock_id, day, close, open=SAME, high=SAME, low=SAME, vwap=None, volume=1000):
+    """A stored fact; open, high and low default to the close, None makes them null."""
     key = day.year * 10000 + day.month * 100 + day.day
-    to = lambda x: None if x is None else __import__("decimal").Decimal(str(x)).quantize(
-        __import__("decimal").Decimal("0.0001"))
-    return (price_id, stock_id, key, to(open if open is not None else close), to(high if high is not None else close),
-            to(low if low is not None else close), to(close), to(vwap), volume, T(2026, 1, 1))
+    pick = lambda x: close if x is SAME else x
+    return (price_id, stock_id, key, _price(pick(open)), _price(pick(high)), _price(pick(low)), _price(close),
+            _price(vwap), volume, T(2026, 1, 1))
 
 
 def write_export(spark: SparkSession, folder: str, feed=None, stocks=None, facts=None, errors=None, runs=None,
