@@ -27,6 +27,15 @@ def trade_date_from_stamp(stamp: Column | str) -> Column:
     return shifted.cast("date")
 
 
+def wall_clock(value: dt.datetime | dt.date | str) -> Column:
+    """A ``timestamp_ntz`` literal of a wall-clock value.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def date_key(day: Column | str) -> Column:
     """The warehouse date key: ``yyyymmdd`` as a long."""
     col = F.col(day) if isinstance(day, str) else day

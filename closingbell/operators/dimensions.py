@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closingbell.functions.dates import as_date, date_key
+from closingbell.functions.dates import as_date, date_key, wall_clock
 from closingbell.schemas import DIM_DATE, DIM_STOCK
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,7 @@ def upsert_stocks(dim: DataFrame, batch: DataFrame, now: dt.datetime) -> DataFra
                 .select((F.col("top") + F.row_number().over(order)).cast("long").alias("stock_id"),
                         "ticker", F.col("in_name").alias("company_name"),
                         F.col("in_sector").alias("sector"), F.lit(EXCHANGE).alias("exchange"),
-                        F.lit(True).alias("is_active"), F.lit(now).cast("timestamp_ntz").alias("created_at")))
+                        F.lit(True).alias("is_active"), wall_clock(now).alias("created_at")))
     return known_rows.unionByName(new_rows).select(*DIM_STOCK.fieldNames())
 
 

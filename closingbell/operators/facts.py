@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closingbell.functions.dates import as_date, key_of
+from closingbell.functions.dates import as_date, key_of, wall_clock
 from closingbell.functions.numeric import to_price
+from closingbell.operators.joins import fits, per_stock
 
 FACT_VALUE_COLUMNS = ["open", "high", "low", "close", "vwap", "volume"]
 
@@ -66,7 +67,7 @@ def with_fact_ids(rows: DataFrame, base_id: int, loaded_at: dt.datetime) -> Data
     return rows.select(
         (F.lit(base_id) + 1 + F.monotonically_increasing_id()).alias("price_id"),
         "stock_id", "date_id", *FACT_VALUE_COLUMNS,
-        F.lit(loaded_at).cast("timestamp_ntz").alias("created_at"),
+        wall_clock(loaded_at).alias("created_at"),
     )
 
 
@@ -91,9 +92,15 @@ def dated_facts(facts: DataFrame, calendar: DataFrame, start: dt.date | str | No
     return f.join(F.broadcast(cal), "date_id", "inner")
 
 
-def star_join(facts: DataFrame, stocks: DataFrame, calendar: DataFrame, start=None, end=None) -> DataFrame:
-    """Every fact joined to its stock and date (inner on both): the base of the analytics."""
-    dims = stocks.select("stock_id", "ticker", "company_name", "sector")
+def star_join(facts: DataFrame, stocks: DataFrame, calendar: DataFrame, start=None, end=None,
+              small_stocks: bool | None = None) -> DataFrame:
+    """Every fact joined to its stock and date (inner on both): the base of the analytics.
+
+    The stock dimension is broadcast when it passes the size check
+    (``small_stocks``; checked here when None), else joined by shuffle.
+    """
+    small = fits(stocks) if small_stocks is None else small_stocks
+    dims = per_stock(stocks.select("stock_id", "ticker", "company_name", "sector"), small)
     return dated_facts(facts, calendar, start, end).join(dims, "stock_id", "inner")
 
 

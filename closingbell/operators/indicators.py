@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.dates import window_start
 from closingbell.operators.facts import dated_facts
+from closingbell.operators.joins import fits, per_stock
 
 SMA_WINDOWS = (20, 50, 200)
 # Sessions back for the 1-, 3- and 6-month returns.
@@ -39,7 +40,7 @@ def close_series(facts: DataFrame, stocks: DataFrame, calendar: DataFrame,
     """Per-stock close series rows: stock_id, ticker, full_date, price_id, close."""
     d = dated_facts(facts, calendar, window_start(as_of, lookback_days), as_of)
     return (d.filter(F.col("close").isNotNull())
-            .join(stocks.select("stock_id", "ticker"), "stock_id", "inner")
+            .join(per_stock(stocks.select("stock_id", "ticker"), fits(stocks)), "stock_id", "inner")
             .select("stock_id", "ticker", "full_date", "price_id", "close"))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.dates import as_date, window_start
 from closingbell.operators.facts import dated_facts, star_join
+from closingbell.operators.joins import fits, only_listed, per_stock
 
 DAYS_30 = 30
 DAYS_52W = 365
@@ -102,10 +103,11 @@ def volume_anomalies(facts: DataFrame, stocks: DataFrame, calendar: DataFrame,
     the mean are flagged with a null z-score. The baseline has one row per
     stock, so the join broadcasts it when Spark's size check allows.
     """
-    base = volume_baseline(facts, calendar, as_of, days)
+    small = fits(stocks)
+    base = volume_baseline(only_listed(facts, stocks, small), calendar, as_of, days)
     m, s, v = F.col("avg_vol_30d"), F.col("stddev_vol_30d"), F.col("volume")
-    return (star_join(facts, stocks, calendar, None, as_of)
-            .join(base, "stock_id", "inner")
+    return (star_join(facts, stocks, calendar, None, as_of, small)
+            .join(per_stock(base, small), "stock_id", "inner")
             .filter(v > m + 2 * s)
             .select("price_id", "ticker", "company_name", "full_date", "volume",
                     F.round(m, 0).cast("long").alias("avg_vol_30d"),
@@ -149,9 +151,10 @@ def movers_30d(facts: DataFrame, stocks: DataFrame, calendar: DataFrame,
     """
     w = dated_facts(facts, calendar, window_start(as_of, days), as_of)
     row = F.struct("full_date", "price_id", "close")
-    per_stock = w.groupBy("stock_id").agg(F.min(row)["close"].alias("close_30d_ago"),
-                                          F.max(row)["close"].alias("close_today"))
-    return (per_stock.join(stocks.select("stock_id", "ticker", "company_name", "sector"), "stock_id")
+    per = w.groupBy("stock_id").agg(F.min(row)["close"].alias("close_30d_ago"),
+                                    F.max(row)["close"].alias("close_today"))
+    dims = per_stock(stocks.select("stock_id", "ticker", "company_name", "sector"), fits(stocks))
+    return (per.join(dims, "stock_id")
             .select("ticker", "company_name", "sector", "close_30d_ago", "close_today",
                     _ret_pct(F.col("close_today"), F.col("close_30d_ago")).alias("return_30d_pct")))
 
@@ -171,11 +174,14 @@ def stock_snapshot(facts: DataFrame, stocks: DataFrame, calendar: DataFrame,
 
     One aggregate over the facts computes every statistic with conditional
     inputs; stocks without facts, and inactive ones, keep a row of nulls. A
-    stale stock keeps its quote with null window values.
+    stale stock keeps its quote with null window values. Facts are first cut
+    to listed stocks, so the aggregate has at most one row per stock and is
+    broadcast into the dimension after the size check.
     """
     end = as_date(as_of)
     s30, s365 = window_start(end, DAYS_30), window_start(end, DAYS_52W)
-    d = dated_facts(facts, calendar, None, end)
+    small = fits(stocks)
+    d = dated_facts(only_listed(facts, stocks, small), calendar, None, end)
     in30 = F.col("full_date") >= F.lit(s30)
     in365 = F.col("full_date") >= F.lit(s365)
     row30 = F.when(in30, F.struct("full_date", "price_id", "close"))
@@ -188,7 +194,7 @@ def stock_snapshot(facts: DataFrame, stocks: DataFrame, calendar: DataFrame,
         F.max(row30).alias("last30"),
     )
     return (stocks.select("stock_id", "ticker", "company_name", "sector")
-            .join(agg, "stock_id", "left")
+            .join(per_stock(agg, small), "stock_id", "left")
             .select("ticker", "company_name", "sector",
                     F.col("q.full_date").alias("latest_date"), F.col("q.close").alias("latest_close"),
                     F.col("q.vwap").alias("latest_vwap"), F.col("q.volume").alias("latest_volume"),

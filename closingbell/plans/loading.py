@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell import schemas
-from closingbell.functions.dates import as_date, as_timestamp
+from closingbell.functions.dates import as_date, as_timestamp, wall_clock
 from closingbell.operators import dimensions, facts as factops, market, quality, validation
 from closingbell.plans.common import now_or, today_or, writable
-from closingbell.plans.ledger import close_run, next_run_id, open_run
+from closingbell.plans.ledger import close_run, open_run
 from closingbell.sources import feed as feedsrc
 from closingbell.sources.tables import feed as read_feed
 from closingbell.sources.tables import watchlist as read_watchlist
@@ -40,15 +40,36 @@ def _top(df: DataFrame, column: str) -> int:
     return int(df.agg(F.max(column)).first()[0] or 0)
 
 
-def append_errors(wh: Warehouse, records: DataFrame, logged_at: dt.datetime) -> int:
-    """Appends quarantine records with fresh ``error_id`` values above the current maximum.
+def warehouse_marks(wh: Warehouse) -> dict:
+    """Largest run, error and price ids and the stock count, in one job.
+
+    Each table contributes one pruned column to a single union aggregate.
+    """
+    parts = [
+        wh.table("pipeline_runs").select(F.lit("run").alias("k"), F.col("run_id").alias("v")),
+        wh.table("error_log").select(F.lit("error").alias("k"), F.col("error_id").alias("v")),
+        wh.table("fact_prices").select(F.lit("price").alias("k"), F.col("price_id").alias("v")),
+        wh.table("dim_stock").select(F.lit("stock").alias("k"), F.col("stock_id").alias("v")),
+    ]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    got = {r["k"]: r for r in union.groupBy("k").agg(F.max("v").alias("top"), F.count(F.lit(1)).alias("n")).collect()}
+    top = lambda k: int(got[k]["top"] or 0) if k in got else 0
+    return {"run": top("run"), "error": top("error"), "price": top("price"),
+            "stocks": int(got["stock"]["n"]) if "stock" in got else 0}
+
+
+def append_errors(wh: Warehouse, records: DataFrame, logged_at: dt.datetime, base: int | None = None) -> int:
+    """Appends quarantine records with fresh ``error_id`` values above ``base``
+    (the current maximum when omitted).
 
     Nothing is de-duplicated against earlier runs: a bar rejected again is
     logged again.
     """
-    base = _top(wh.table("error_log"), "error_id")
+    base = _top(wh.table("error_log"), "error_id") if base is None else base
     rows = records.select((F.lit(base) + 1 + F.monotonically_increasing_id()).alias("error_id"), "*",
-                          F.lit(logged_at).cast("timestamp_ntz").alias("logged_at"))
+                          wall_clock(logged_at).alias("logged_at"))
     return wh.append("error_log", rows)
 
 
@@ -63,7 +84,8 @@ def drop_run_errors(wh: Warehouse, run_id: int) -> int:
     return gone
 
 
-def load_facts(wh: Warehouse, clean: DataFrame, loaded_at: dt.datetime, start=None, end=None) -> int:
+def load_facts(wh: Warehouse, clean: DataFrame, loaded_at: dt.datetime, start=None, end=None,
+               base: int | None = None) -> int:
     """Idempotent load: inserts the first copy of each (stock_id, date_id) the
     fact table lacks and returns how many rows were inserted.
 
@@ -74,8 +96,8 @@ def load_facts(wh: Warehouse, clean: DataFrame, loaded_at: dt.datetime, start=No
     projected = factops.fact_projection(resolved, keep_lineage=True)
     existing = wh.table("fact_prices")
     rows = factops.new_fact_rows(projected, existing, start, end)
-    return wh.append("fact_prices", factops.with_fact_ids(rows, _top(existing, "price_id"), loaded_at),
-                     sort_by=["stock_id", "date_id"])
+    base = _top(existing, "price_id") if base is None else base
+    return wh.append("fact_prices", factops.with_fact_ids(rows, base, loaded_at), sort_by=["stock_id", "date_id"])
 
 
 def refresh_snapshot(wh: Warehouse, as_of: dt.date | str) -> int:
@@ -99,20 +121,22 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
     started = now_or(now)
     clock = time.monotonic()
     day = today_or(today)
-    run_id = run_id if run_id is not None else next_run_id(wh)
+    marks = warehouse_marks(wh)
+    run_id = run_id if run_id is not None else marks["run"] + 1
     open_run(wh, run_id, started)
-    fetched = rejected = inserted = tickers = 0
+    fetched = rejected = inserted = 0
+    tickers = marks["stocks"]
     status, message = "SUCCESS", None
     tagged = None
     try:
         stocks = wh.table("dim_stock")
-        tickers = stocks.count()
         if lookback_days is None:
             start = end = None
             bars = feedsrc.tracked_bars(feed, stocks)
         else:
             start, end = day - dt.timedelta(days=lookback_days), day
-            bars = feedsrc.between_dates(feedsrc.tracked_bars(feed, stocks), start, end)
+            landed = feedsrc.landed_between(feed, start, end)
+            bars = feedsrc.between_dates(feedsrc.tracked_bars(landed, stocks), start, end)
         tagged = validation.classify(bars).persist(StorageLevel.MEMORY_AND_DISK)
         counts = tagged.agg(F.count(F.lit(1)), F.count("error_type")).first()
         fetched, rejected = int(counts[0]), int(counts[1])
@@ -120,9 +144,9 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
             drop_run_errors(wh, run_id)
         if rejected:
             bad = tagged.filter(F.col("error_type").isNotNull())
-            append_errors(wh, validation.error_records(bad, run_id), started)
+            append_errors(wh, validation.error_records(bad, run_id), started, None if replay else marks["error"])
         clean = tagged.filter(F.col("error_type").isNull()).drop("error_type")
-        inserted = load_facts(wh, clean, started, start, end)
+        inserted = load_facts(wh, clean, started, start, end, marks["price"])
         try:
             refresh_snapshot(wh, day)
         except Exception as exc:
@@ -237,7 +261,7 @@ def purge_errors(wh: Warehouse, now: dt.datetime, retention_days: int = 90) -> t
     """
     cutoff = as_timestamp(now) - dt.timedelta(days=retention_days)
     errors = wh.table("error_log")
-    old = F.coalesce(F.col("logged_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    old = F.coalesce(F.col("logged_at") < wall_clock(cutoff), F.lit(False))
     counts = errors.agg(F.count(F.lit(1)), F.count_if(old)).first()
     total, purged = int(counts[0]), int(counts[1])
     if purged:

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.functions.dates import as_date, trade_date_from_stamp
+from closingbell.functions.dates import IST_OFFSET_MINUTES, as_date, trade_date_from_stamp, wall_clock
 from closingbell.schemas import BAR_COLUMNS, FEED
 
 # The only series the warehouse tracks: the exchange's rolling-settlement equity segment.
@@ -61,6 +61,24 @@ def equity_bars(feed: DataFrame, keep_lineage: bool = True) -> DataFrame:
     return feed.filter(F.col("series") == EQUITY_SERIES).select(*cols)
 
 
+def landed_between(feed: DataFrame, start: dt.date | str | None, end: dt.date | str | None) -> DataFrame:
+    """Feed rows whose recovered trade date lies in ``[start, end]``, filtered on the raw stamp.
+
+    ``trade_date = date(feed_ts + 5:30)``, so the range is the half-open stamp
+    interval ``[start - 5:30, end + 1 day - 5:30)``. Written on ``feed_ts``
+    itself, the filter reaches the Parquet reader and skips row groups.
+    """
+    offset = dt.timedelta(minutes=IST_OFFSET_MINUTES)
+    out = feed
+    if start is not None:
+        s = as_date(start)
+        out = out.filter(F.col("feed_ts") >= wall_clock(dt.datetime(s.year, s.month, s.day) - offset))
+    if end is not None:
+        e = as_date(end) + dt.timedelta(days=1)
+        out = out.filter(F.col("feed_ts") < wall_clock(dt.datetime(e.year, e.month, e.day) - offset))
+    return out
+
+
 def between_dates(bars: DataFrame, start: dt.date | str | None, end: dt.date | str | None) -> DataFrame:
     """Bars with ``start <= trade_date <= end``; a missing bound is open."""
     out = bars
@@ -76,7 +94,8 @@ def raw_price_scan(feed: DataFrame, start: dt.date | str, end: dt.date | str) ->
 
     An empty range gives zero rows with the nine bar columns.
     """
-    return between_dates(equity_bars(feed, keep_lineage=False), start, end).select(*BAR_COLUMNS)
+    landed = landed_between(feed, start, end)
+    return between_dates(equity_bars(landed, keep_lineage=False), start, end).select(*BAR_COLUMNS)
 
 
 def tracked_bars(feed: DataFrame, stocks: DataFrame, keep_lineage: bool = True) -> DataFrame:
@@ -97,7 +116,7 @@ def watchlist_scan(feed: DataFrame, stocks: DataFrame, today: dt.date | str,
     """
     end = as_date(today)
     start = end - dt.timedelta(days=lookback_days)
-    bars = between_dates(tracked_bars(feed, stocks, keep_lineage=True), start, end)
+    bars = between_dates(tracked_bars(landed_between(feed, start, end), stocks, keep_lineage=True), start, end)
     return bars if keep_lineage else bars.select(*BAR_COLUMNS)
 
 

@@ -184,3 +184,21 @@ def test_stream_equals_batch_and_survives_restart(spark, sf001, scratch):
         (one["rows_fetched"], one["rows_rejected"], one["rows_inserted"])
     keys = lambda w: sorted((r[0], r[1]) for r in w.table("fact_prices").select("stock_id", "date_id").collect())
     assert keys(wh) == keys(batch)
+
+
+def test_purge_and_scan_ignore_session_time_zone(spark, scratch):
+    now = T(2026, 12, 28)
+    errors = [(1, 1, "A", D(2026, 1, 1), "{}", "NULL_CLOSE", "x", now - dt.timedelta(days=90)),
+              (2, 1, "A", D(2026, 1, 1), "{}", "NULL_CLOSE", "x", now - dt.timedelta(days=90, seconds=1))]
+    rows = [feed_row(day=D(2026, 1, 14)), feed_row(day=D(2026, 1, 21))]
+    folder = write_export(spark, f"{scratch}/src", errors=errors, feed=rows)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        r = loading.error_retention(spark, folder, now, 90, f"{scratch}/wh").first()
+        assert (r["purged"], r["kept"]) == (1, 1)
+        from closingbell.plans import reports
+        days = [x["trade_date"] for x in reports.raw_price_scan(spark, folder, "2026-01-14", "2026-01-20").collect()]
+        assert days == [D(2026, 1, 14)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
