@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import as_date, date_key, wall_clock
+from closingbell.operators.joins import fits, per_stock
 from closingbell.schemas import DIM_DATE, DIM_STOCK
 
 log = logging.getLogger(__name__)
@@ -120,12 +121,12 @@ def resolve_keys(bars: DataFrame, stocks: DataFrame, calendar: DataFrame) -> Dat
     """Adds ``stock_id`` (exact ticker match) and ``date_id`` (trade date), null when unknown.
 
     Both dimensions are reduced to one row per lookup value first, so a bar is
-    never repeated. Calendar rows are bounded by the date range; the stock
-    side is broadcast when Spark's size check allows it.
+    never repeated. The calendar has one row per day and is broadcast; the
+    stock side is broadcast after a size check, else joined by shuffle.
     """
     stock_ids = unique_dim(stocks, "ticker", "stock_id")
     date_ids = unique_dim(calendar, "full_date", "date_id").withColumnRenamed("full_date", "trade_date")
-    return (bars.join(stock_ids, "ticker", "left")
+    return (bars.join(per_stock(stock_ids, fits(stocks)), "ticker", "left")
             .join(F.broadcast(date_ids), "trade_date", "left"))
 
 

@@ -14,8 +14,7 @@ import logging
 import time
 from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell import schemas
@@ -127,7 +126,6 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
     fetched = rejected = inserted = 0
     tickers = marks["stocks"]
     status, message = "SUCCESS", None
-    tagged = None
     try:
         stocks = wh.table("dim_stock")
         if lookback_days is None:
@@ -137,14 +135,17 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
             start, end = day - dt.timedelta(days=lookback_days), day
             landed = feedsrc.landed_between(feed, start, end)
             bars = feedsrc.between_dates(feedsrc.tracked_bars(landed, stocks), start, end)
-        tagged = validation.classify(bars).persist(StorageLevel.MEMORY_AND_DISK)
-        counts = tagged.agg(F.count(F.lit(1)), F.count("error_type")).first()
-        fetched, rejected = int(counts[0]), int(counts[1])
+        # The quarantine write also counts every fetched and rejected bar on its
+        # way through, so the batch is read once per output and never cached.
+        tagged = validation.classify(bars)
+        counts = Observation(f"ingest_run_{run_id}")
+        observed = tagged.observe(counts, F.count(F.lit(1)).alias("fetched"),
+                                  F.count("error_type").alias("rejected"))
         if replay:
             drop_run_errors(wh, run_id)
-        if rejected:
-            bad = tagged.filter(F.col("error_type").isNotNull())
-            append_errors(wh, validation.error_records(bad, run_id), started, None if replay else marks["error"])
+        bad = observed.filter(F.col("error_type").isNotNull())
+        append_errors(wh, validation.error_records(bad, run_id), started, None if replay else marks["error"])
+        fetched, rejected = int(counts.get["fetched"]), int(counts.get["rejected"])
         clean = tagged.filter(F.col("error_type").isNull()).drop("error_type")
         inserted = load_facts(wh, clean, started, start, end, marks["price"])
         try:
@@ -156,9 +157,6 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
         log.exception("ingest run %s failed", run_id)
         status, message = "FAILED", str(exc)[:2000]
         fetched = rejected = inserted = 0
-    finally:
-        if tagged is not None:
-            tagged.unpersist()
     duration = round(time.monotonic() - clock, 2)
     close_run(wh, run_id, started, started + dt.timedelta(seconds=duration), tickers_fetched=tickers,
               rows_fetched=fetched, rows_inserted=inserted, rows_rejected=rejected,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import IST_OFFSET_MINUTES, as_date, trade_date_from_stamp, wall_clock
+from closingbell.operators.joins import fits, per_stock
 from closingbell.schemas import BAR_COLUMNS, FEED
 
 # The only series the warehouse tracks: the exchange's rolling-settlement equity segment.
@@ -101,11 +102,13 @@ def raw_price_scan(feed: DataFrame, start: dt.date | str, end: dt.date | str) ->
 def tracked_bars(feed: DataFrame, stocks: DataFrame, keep_lineage: bool = True) -> DataFrame:
     """EQ bars whose symbol equals a tracked ticker exactly (a semi join).
 
-    The stock side is a dimension: one row per listed ticker. Spark broadcasts
-    it when its size is under the broadcast threshold and shuffles otherwise.
+    The stock side is a dimension: one row per listed ticker. It is broadcast
+    after a size check, so the feed is never shuffled by ticker (a benchmark
+    fund present in every landed file would otherwise load one task); beyond
+    the limit the semi join is a shuffle join.
     """
     tickers = stocks.select("ticker").where(F.col("ticker").isNotNull())
-    return equity_bars(feed, keep_lineage).join(tickers, "ticker", "left_semi")
+    return equity_bars(feed, keep_lineage).join(per_stock(tickers, fits(stocks)), "ticker", "left_semi")
 
 
 def watchlist_scan(feed: DataFrame, stocks: DataFrame, today: dt.date | str,
