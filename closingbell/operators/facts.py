@@ -31,13 +31,16 @@ def fact_projection(resolved_clean: DataFrame, keep_lineage: bool = False) -> Da
 
 def first_copy_per_key(projected: DataFrame) -> DataFrame:
     """One row per ``(stock_id, date_id)``: earliest fetched_at, then smallest
-    batch_file, then lowest close, then the smallest remaining values.
+    batch_file, then lowest close, then the copy with the fewest missing
+    values (compared column by column, nulls last).
 
     A ``min`` over a struct is an aggregate, so copies collapse map-side
     before the shuffle; a hot key (a benchmark fund in every landed file)
     costs no more than its number of map tasks.
     """
-    order = F.struct("fetched_at", "batch_file", "raw_close", *FACT_VALUE_COLUMNS)
+    # Remaining ties prefer the more complete copy: each value sorts nulls last.
+    values = [x for c in FACT_VALUE_COLUMNS for x in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))]
+    order = F.struct("fetched_at", "batch_file", "raw_close", *values)
     return (projected.groupBy("stock_id", "date_id").agg(F.min(order).alias("w"))
             .select("stock_id", "date_id", *[F.col(f"w.{c}").alias(c) for c in FACT_VALUE_COLUMNS]))
 

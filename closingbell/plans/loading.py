@@ -89,14 +89,15 @@ def load_facts(wh: Warehouse, clean: DataFrame, loaded_at: dt.datetime, start=No
     fact table lacks and returns how many rows were inserted.
 
     ``start``/``end`` bound the trade dates of ``clean``; they limit the fact
-    keys read for the anti join.
+    keys read for the anti join. Rows are written sorted by date key, so the
+    row-group statistics of each version let date-window scans skip it.
     """
     resolved = dimensions.resolve_keys(clean, wh.table("dim_stock"), wh.table("dim_date"))
     projected = factops.fact_projection(resolved, keep_lineage=True)
     existing = wh.table("fact_prices")
     rows = factops.new_fact_rows(projected, existing, start, end)
     base = _top(existing, "price_id") if base is None else base
-    return wh.append("fact_prices", factops.with_fact_ids(rows, base, loaded_at), sort_by=["stock_id", "date_id"])
+    return wh.append("fact_prices", factops.with_fact_ids(rows, base, loaded_at), sort_by=["date_id", "stock_id"])
 
 
 def refresh_snapshot(wh: Warehouse, as_of: dt.date | str) -> int:

@@ -202,3 +202,21 @@ def test_purge_and_scan_ignore_session_time_zone(spark, scratch):
         assert days == [D(2026, 1, 14)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_failed_micro_batch_stops_stream_before_checkpoint(spark, sf001, scratch, monkeypatch):
+    import pytest
+    import closingbell.streaming.incremental as inc
+    feed = spark.read.parquet(f"{sf001}/feed_bars.parquet")
+    feed.coalesce(1).write.parquet(f"{scratch}/landing/a")
+    wh = Warehouse(spark, f"{scratch}/wh", seed=sf001)
+    real = inc.run_ingest
+    monkeypatch.setattr(inc, "run_ingest", lambda *a, **k: {**real(*a, **k), "status": "FAILED"})
+    with pytest.raises(Exception, match="FAILED"):
+        run_stream(spark, wh, f"{scratch}/landing", f"{scratch}/ckpt", files_per_batch=1, run_checks=False)
+    monkeypatch.setattr(inc, "run_ingest", real)
+    base = run_stream(spark, wh, f"{scratch}/landing", f"{scratch}/ckpt", files_per_batch=1, run_checks=False)
+    runs = ledger_view(wh.table("pipeline_runs")).filter(F.col("run_id") >= base).collect()
+    assert len(runs) == 1 and runs[0]["status"] in ("SUCCESS", "PARTIAL")
+    replayed = wh.table("error_log").filter(F.col("pipeline_run_id") == base).count()
+    assert replayed == runs[0]["rows_rejected"]
