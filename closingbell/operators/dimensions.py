@@ -58,17 +58,21 @@ def duplicated_versions(revisions: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in dupes.collect())
 
 
-def upsert_stocks(dim: DataFrame, batch: DataFrame, now: dt.datetime) -> DataFrame:
+def upsert_stocks(dim: DataFrame, batch: DataFrame, now: dt.datetime, top_id: int | None = None) -> DataFrame:
     """Type-1 upsert of ``(symbol, company_name, sector)`` rows on ticker.
 
     A known ticker takes the incoming name and sector (a null sector too) and
     exchange; its stock_id, is_active and created_at survive. A new symbol
-    gets the next free stock_id, is_active true and ``created_at = now``.
-    Tickers absent from the batch are kept as they are.
+    gets the next free stock_id above ``top_id`` (the dimension's largest id
+    when omitted), is_active true and ``created_at = now``. Tickers absent
+    from the batch are kept as they are.
 
-    The batch must hold each symbol once. New ids are numbered over the new
-    symbols only, which is one revision of a watchlist.
+    The batch must hold each symbol once. New ids are numbered in ticker
+    order over the new symbols only, which are one revision of a
+    hand-maintained watchlist.
     """
+    if top_id is None:
+        top_id = int(dim.agg(F.max("stock_id")).first()[0] or 0)
     incoming = batch.select(F.col("symbol").alias("ticker"),
                             F.col("company_name").alias("in_name"),
                             F.col("sector").alias("in_sector"),
@@ -83,32 +87,36 @@ def upsert_stocks(dim: DataFrame, batch: DataFrame, now: dt.datetime) -> DataFra
         F.when(F.col("incoming"), F.lit(EXCHANGE)).otherwise(F.col("exchange")).alias("exchange"),
         "is_active", "created_at",
     )
-    top = dim.agg(F.coalesce(F.max("stock_id"), F.lit(0)).alias("top"))
-    order = Window.orderBy("ticker")
-    new_rows = (fresh.join(top.hint("broadcast"), how="left")
-                .select((F.col("top") + F.row_number().over(order)).cast("long").alias("stock_id"),
-                        "ticker", F.col("in_name").alias("company_name"),
-                        F.col("in_sector").alias("sector"), F.lit(EXCHANGE).alias("exchange"),
-                        F.lit(True).alias("is_active"), wall_clock(now).alias("created_at")))
+    new_rows = fresh.select(
+        (F.lit(top_id) + F.row_number().over(Window.orderBy("ticker"))).cast("long").alias("stock_id"),
+        "ticker", F.col("in_name").alias("company_name"), F.col("in_sector").alias("sector"),
+        F.lit(EXCHANGE).alias("exchange"), F.lit(True).alias("is_active"),
+        wall_clock(now).alias("created_at"))
     return known_rows.unionByName(new_rows).select(*DIM_STOCK.fieldNames())
 
 
+def watchlist_versions(revisions: DataFrame) -> tuple[list[int], set[int]]:
+    """(all versions in order, versions that list some symbol twice); both small."""
+    versions = sorted(int(r[0]) for r in revisions.select("list_version").distinct().collect())
+    return versions, set(duplicated_versions(revisions))
+
+
 def apply_watchlist(dim: DataFrame, revisions: DataFrame, now: dt.datetime,
                     versions: list[int] | None = None) -> tuple[DataFrame, list[int]]:
     """Applies watchlist versions in order; returns (new dimension, rejected versions).
 
-    A version that lists some symbol twice is rejected whole and changes nothing.
+    A version that lists some symbol twice is rejected whole and changes
+    nothing. Jobs that store the dimension commit one version per revision
+    instead (see the stock upsert job), which keeps each plan shallow.
     """
-    if versions is None:
-        versions = sorted(int(r[0]) for r in revisions.select("list_version").distinct().collect())
-    rejected = set(duplicated_versions(revisions))
+    all_versions, rejected = watchlist_versions(revisions)
+    versions = all_versions if versions is None else versions
     out = dim.select(*DIM_STOCK.fieldNames())
     for version in versions:
         if version in rejected:
             log.warning("watchlist version %s lists a symbol twice; rejected whole", version)
             continue
-        batch = revisions.filter(F.col("list_version") == version)
-        out = upsert_stocks(out, batch, now)
+        out = upsert_stocks(out, revisions.filter(F.col("list_version") == version), now)
     return out, sorted(v for v in versions if v in rejected)
 
 

@@ -315,13 +315,19 @@ def json_export(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str |
 
 
 def stock_upsert(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None, now=None) -> DataFrame:
-    """Applies every watchlist version in order to the stock dimension."""
+    """Applies every watchlist version in order to the stock dimension, one
+    committed dimension version per accepted revision; a revision listing a
+    symbol twice is logged and skipped."""
     wh = writable(spark, tables_dir, warehouse_root)
-    new_dim, rejected = dimensions.apply_watchlist(wh.table("dim_stock"), read_watchlist(spark, tables_dir),
-                                                   now_or(now))
-    for version in rejected:
-        log.warning("watchlist version %s rejected: a symbol is listed twice", version)
-    wh.replace("dim_stock", new_dim)
+    revisions = read_watchlist(spark, tables_dir)
+    versions, rejected = dimensions.watchlist_versions(revisions)
+    clock = now_or(now)
+    for version in versions:
+        if version in rejected:
+            log.warning("watchlist version %s rejected: a symbol is listed twice", version)
+            continue
+        batch = revisions.filter(F.col("list_version") == version)
+        wh.replace("dim_stock", dimensions.upsert_stocks(wh.table("dim_stock"), batch, clock))
     return wh.table("dim_stock").select("stock_id", "ticker", "company_name", "sector", "exchange", "is_active")
 
 
