@@ -106,7 +106,7 @@ def refresh_snapshot(wh: Warehouse, as_of: dt.date | str) -> int:
     Readers keep the old version until the new one is committed.
     """
     snap = market.stock_snapshot(wh.table("fact_prices"), wh.table("dim_stock"), wh.table("dim_date"), as_of)
-    return wh.replace("stock_snapshot", snap.coalesce(1))
+    return wh.replace("stock_snapshot", snap)
 
 
 def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int | None = 7,
