@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest stock dimension whose per-stock tables are broadcast (a few columns per row).
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
 def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
