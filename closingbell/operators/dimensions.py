@@ -125,7 +125,8 @@ def unique_dim(dim: DataFrame, key: str, value: str) -> DataFrame:
     return dim.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(value))
 
 
-def resolve_keys(bars: DataFrame, stocks: DataFrame, calendar: DataFrame) -> DataFrame:
+def resolve_keys(bars: DataFrame, stocks: DataFrame, calendar: DataFrame,
+                 small_stocks: bool | None = None) -> DataFrame:
     """Adds ``stock_id`` (exact ticker match) and ``date_id`` (trade date), null when unknown.
 
     Both dimensions are reduced to one row per lookup value first, so a bar is
@@ -134,7 +135,8 @@ def resolve_keys(bars: DataFrame, stocks: DataFrame, calendar: DataFrame) -> Dat
     """
     stock_ids = unique_dim(stocks, "ticker", "stock_id")
     date_ids = unique_dim(calendar, "full_date", "date_id").withColumnRenamed("full_date", "trade_date")
-    return (bars.join(per_stock(stock_ids, fits(stocks)), "ticker", "left")
+    small = fits(stocks) if small_stocks is None else small_stocks
+    return (bars.join(per_stock(stock_ids, small), "ticker", "left")
             .join(F.broadcast(date_ids), "trade_date", "left"))
 
 

@@ -169,7 +169,7 @@ def rank_movers(movers: DataFrame, limit: int = 10, ascending: bool = False) ->
 
 
 def stock_snapshot(facts: DataFrame, stocks: DataFrame, calendar: DataFrame,
-                   as_of: dt.date | str) -> DataFrame:
+                   as_of: dt.date | str, small_stocks: bool | None = None) -> DataFrame:
     """One row per stock: latest quote, 52-week range, 30-day volume and return.
 
     One aggregate over the facts computes every statistic with conditional
@@ -180,7 +180,7 @@ def stock_snapshot(facts: DataFrame, stocks: DataFrame, calendar: DataFrame,
     """
     end = as_date(as_of)
     s30, s365 = window_start(end, DAYS_30), window_start(end, DAYS_52W)
-    small = fits(stocks)
+    small = fits(stocks) if small_stocks is None else small_stocks
     d = dated_facts(only_listed(facts, stocks, small), calendar, None, end)
     in30 = F.col("full_date") >= F.lit(s30)
     in365 = F.col("full_date") >= F.lit(s365)

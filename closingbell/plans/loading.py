@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.functions.dates import as_date, as_timestamp, wall_clock
-from closingbell.operators import dimensions, facts as factops, market, quality, validation
+from closingbell.operators import dimensions, facts as factops, joins, market, quality, validation
 from closingbell.plans.common import now_or, today_or, writable
 from closingbell.plans.ledger import close_run, open_run
 from closingbell.sources import feed as feedsrc
@@ -84,7 +84,7 @@ def drop_run_errors(wh: Warehouse, run_id: int) -> int:
 
 
 def load_facts(wh: Warehouse, clean: DataFrame, loaded_at: dt.datetime, start=None, end=None,
-               base: int | None = None) -> int:
+               base: int | None = None, small_stocks: bool | None = None) -> int:
     """Idempotent load: inserts the first copy of each (stock_id, date_id) the
     fact table lacks and returns how many rows were inserted.
 
@@ -92,7 +92,7 @@ def load_facts(wh: Warehouse, clean: DataFrame, loaded_at: dt.datetime, start=No
     keys read for the anti join. Rows are written sorted by date key, so the
     row-group statistics of each version let date-window scans skip it.
     """
-    resolved = dimensions.resolve_keys(clean, wh.table("dim_stock"), wh.table("dim_date"))
+    resolved = dimensions.resolve_keys(clean, wh.table("dim_stock"), wh.table("dim_date"), small_stocks)
     projected = factops.fact_projection(resolved, keep_lineage=True)
     existing = wh.table("fact_prices")
     rows = factops.new_fact_rows(projected, existing, start, end)
@@ -100,12 +100,13 @@ def load_facts(wh: Warehouse, clean: DataFrame, loaded_at: dt.datetime, start=No
     return wh.append("fact_prices", factops.with_fact_ids(rows, base, loaded_at), sort_by=["date_id", "stock_id"])
 
 
-def refresh_snapshot(wh: Warehouse, as_of: dt.date | str) -> int:
+def refresh_snapshot(wh: Warehouse, as_of: dt.date | str, small_stocks: bool | None = None) -> int:
     """Recomputes the stock snapshot and stores it as a new full version.
 
     Readers keep the old version until the new one is committed.
     """
-    snap = market.stock_snapshot(wh.table("fact_prices"), wh.table("dim_stock"), wh.table("dim_date"), as_of)
+    snap = market.stock_snapshot(wh.table("fact_prices"), wh.table("dim_stock"), wh.table("dim_date"), as_of,
+                                 small_stocks)
     return wh.replace("stock_snapshot", snap)
 
 
@@ -126,16 +127,17 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
     open_run(wh, run_id, started)
     fetched = rejected = inserted = 0
     tickers = marks["stocks"]
+    small = tickers <= joins.BROADCAST_MAX_ROWS
     status, message = "SUCCESS", None
     try:
         stocks = wh.table("dim_stock")
         if lookback_days is None:
             start = end = None
-            bars = feedsrc.tracked_bars(feed, stocks)
+            bars = feedsrc.tracked_bars(feed, stocks, small_stocks=small)
         else:
             start, end = day - dt.timedelta(days=lookback_days), day
             landed = feedsrc.landed_between(feed, start, end)
-            bars = feedsrc.between_dates(feedsrc.tracked_bars(landed, stocks), start, end)
+            bars = feedsrc.between_dates(feedsrc.tracked_bars(landed, stocks, small_stocks=small), start, end)
         # The quarantine write also counts every fetched and rejected bar on its
         # way through, so the batch is read once per output and never cached.
         tagged = validation.classify(bars)
@@ -148,9 +150,9 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
         append_errors(wh, validation.error_records(bad, run_id), started, None if replay else marks["error"])
         fetched, rejected = int(counts.get["fetched"]), int(counts.get["rejected"])
         clean = tagged.filter(F.col("error_type").isNull()).drop("error_type")
-        inserted = load_facts(wh, clean, started, start, end, marks["price"])
+        inserted = load_facts(wh, clean, started, start, end, marks["price"], small)
         try:
-            refresh_snapshot(wh, day)
+            refresh_snapshot(wh, day, small)
         except Exception as exc:
             log.warning("snapshot refresh skipped: %s", exc)
         status = "PARTIAL" if rejected else "SUCCESS"

@@ -99,16 +99,19 @@ def raw_price_scan(feed: DataFrame, start: dt.date | str, end: dt.date | str) ->
     return between_dates(equity_bars(landed, keep_lineage=False), start, end).select(*BAR_COLUMNS)
 
 
-def tracked_bars(feed: DataFrame, stocks: DataFrame, keep_lineage: bool = True) -> DataFrame:
+def tracked_bars(feed: DataFrame, stocks: DataFrame, keep_lineage: bool = True,
+                 small_stocks: bool | None = None) -> DataFrame:
     """EQ bars whose symbol equals a tracked ticker exactly (a semi join).
 
     The stock side is a dimension: one row per listed ticker. It is broadcast
     after a size check, so the feed is never shuffled by ticker (a benchmark
     fund present in every landed file would otherwise load one task); beyond
-    the limit the semi join is a shuffle join.
+    the limit the semi join is a shuffle join. ``small_stocks`` passes an
+    earlier size check; None runs it here.
     """
     tickers = stocks.select("ticker").where(F.col("ticker").isNotNull())
-    return equity_bars(feed, keep_lineage).join(per_stock(tickers, fits(stocks)), "ticker", "left_semi")
+    small = fits(stocks) if small_stocks is None else small_stocks
+    return equity_bars(feed, keep_lineage).join(per_stock(tickers, small), "ticker", "left_semi")
 
 
 def watchlist_scan(feed: DataFrame, stocks: DataFrame, today: dt.date | str,
