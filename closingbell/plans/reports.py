@@ -6,7 +6,6 @@ warehouse defaults (``as_of`` and ``today`` default to the current date).
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

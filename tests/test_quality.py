@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.operators import quality as q
 from closingbell.operators.dimensions import calendar_rows
-from tests.builders import D, T, fact_row, stock_row
+from tests.builders import D, fact_row, stock_row
 
 
 def facts_df(spark, rows):

@@ -7,7 +7,6 @@ import json
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from closingbell import schemas
 from closingbell.operators import validation as v

@@ -8,7 +8,7 @@ import pytest
 
 from closingbell import schemas
 from closingbell.sources.warehouse import Warehouse
-from tests.builders import D, T, stock_row, write_export
+from tests.builders import stock_row, write_export
 
 
 def stocks(spark, *rows):
