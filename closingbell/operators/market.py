@@ -100,8 +100,9 @@ def volume_anomalies(facts: DataFrame, stocks: DataFrame, calendar: DataFrame,
 
     The baseline covers only the trailing window and includes the day being
     scored; all history is scored against it. With zero deviation, rows above
-    the mean are flagged with a null z-score. The baseline has one row per
-    stock, so the join broadcasts it when Spark's size check allows.
+    the mean are flagged with a null z-score. The baseline is cut to listed
+    stocks, so it has at most one row per stock; after the dimension's size
+    check it is broadcast and the fact history is never shuffled to meet it.
     """
     small = fits(stocks)
     base = volume_baseline(only_listed(facts, stocks, small), calendar, as_of, days)
