@@ -220,3 +220,19 @@ def test_failed_micro_batch_stops_stream_before_checkpoint(spark, sf001, scratch
     assert len(runs) == 1 and runs[0]["status"] in ("SUCCESS", "PARTIAL")
     replayed = wh.table("error_log").filter(F.col("pipeline_run_id") == base).count()
     assert replayed == runs[0]["rows_rejected"]
+
+
+def test_daily_job_alerts_on_fail_and_survives_a_quality_error(spark, sf001, scratch, monkeypatch):
+    sent = []
+    row = loading.daily_job(spark, sf001, "2026-12-31", 7, f"{scratch}/a", alert=sent.append).first()
+    assert row["status"] in ("SUCCESS", "PARTIAL") and row["quality_status"] in ("PASS", "WARN", "FAIL")
+    assert (row["quality_status"] == "FAIL") == bool(sent)
+    if sent:
+        assert sent[0].startswith("Warehouse data-quality report — FAIL")
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("checks unavailable")
+
+    monkeypatch.setattr(loading, "run_quality", broken)
+    again = loading.daily_job(spark, sf001, "2026-12-31", 7, f"{scratch}/b").first()
+    assert again["status"] in ("SUCCESS", "PARTIAL") and again["quality_status"] is None
