@@ -71,3 +71,15 @@ def test_results_ignore_partitioning(spark, sf001):
                   lambda f: market.sector_weekly_performance(f, stocks, cal),
                   lambda f: market.moving_averages(f, stocks, cal, "2026-01-01", "2026-12-28")):
         assert_same_rows([tuple(r) for r in build(shuffled).collect()], [tuple(r) for r in build(facts).collect()], 0)
+
+
+def test_detail_numbers_are_shortest_round_trip_text(spark):
+    rnd = random.Random(11)
+    closes = [-round(rnd.uniform(0.01, 9_999_999.0), rnd.choice([0, 1, 2, 3, 4])) for _ in range(3000)]
+    closes += [-0.1, -0.3, -1e-3, -123456.789, -0.0]
+    rows = [feed_row(close=c, batch_file=f"b{i}") for i, c in enumerate(closes)]
+    _, rejected = v.validate_split(feedsrc.equity_bars(spark.createDataFrame(rows, schemas.FEED)))
+    got = {r["raw_data"]: r["error_detail"] for r in v.error_records(rejected, 1).collect()}
+    details = sorted(got.values())
+    want = sorted({f"Close price is {c!r}" for c in closes})
+    assert sorted(set(details)) == want
