@@ -84,10 +84,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
                 F.octet_length("t").alias("bytes")),
         "exact-dedup")
     again = repeated_fingerprints(prints, "fp").select("fp")
-    verified = (prints.join(again, "fp", "left_semi")
-                .groupBy("text_sha256", "bytes")
-                .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-                .filter("n > 1"))
+    # Stored, so that the join below shuffles the copies anew and can split a group that is very large.
+    verified = stored(prints.join(again, "fp", "left_semi")
+                      .groupBy("text_sha256", "bytes")
+                      .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+                      .filter("n > 1"), "exact-dedup-groups")
     keep_id = F.coalesce("first_id", "doc_id")
     return (prints.join(verified, ["text_sha256", "bytes"], "left")
             .select("doc_id", keep_id.alias("keep_id"), F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
