@@ -97,11 +97,12 @@ def code_lengths(model: LanguageModel, text: str) -> np.ndarray:
     return total
 
 
-def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def predict_language(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the winner's posterior, 0 to 1) for every row of ``docs``.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text when the model
-    learned no language. Ties go to the first language by name. Repeated rows are all answered.
+    learned no language. Ties go to the first language by name. Repeated rows are all answered. Columns
+    named in ``keep`` are carried along.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)  # about a megabyte a language
@@ -117,12 +118,13 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 bits = code_lengths(model, text)
                 best = int(bits.argmin())
                 found.append((model.languages[best], 1.0 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [x for x, _ in found],
-                                "score": [float(x) for _, x in found]})
+            yield batch[carried].assign(lang_pred=[x for x, _ in found], score=[float(x) for _, x in found])
 
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select("doc_id", "text", readable.alias("readable")).mapInPandas(
-        predict, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+    carried = ["doc_id", *(keep or [])]
+    rows = docs.select(*dict.fromkeys([*carried, "text"]), readable.alias("readable"))
+    schema = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in carried)
+    return rows.mapInPandas(predict, f"{schema}, lang_pred string, score double")
 
 
 def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,23 +80,16 @@ def _set_id(hashes: np.ndarray) -> int:
 
 
 def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    powers = Powers()
-    for batch in batches:
-        sets = [shingle_hashes(t, powers) for t in batch["text"]]
-        bits = np.array([bit_sketch(h) for h in sets], np.int64).reshape(-1, len(_BITS))
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(h) for h in sets], "set_id": [_set_id(h) for h in sets]}
-                           | {c: bits[:, i] for i, c in enumerate(_BITS)})
-
-
-def _offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     powers = Powers()
     for batch in batches:
         for at in range(0, len(batch), 1000):
-            sets = [h for h in (shingle_hashes(t, powers) for t in batch["text"][at:at + 1000]) if len(h)]
-            keys = [sketch_words(h) for h in sets]
-            if keys:
-                yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64),
-                                    "set_id": np.repeat([_set_id(h) for h in sets], [len(k) for k in keys])})
+            part = batch[at:at + 1000]
+            sets = [shingle_hashes(t, powers) for t in part["text"]]
+            bits = np.array([bit_sketch(h) for h in sets], np.int64).reshape(-1, len(_BITS))
+            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n": [len(h) for h in sets],
+                                "set_id": [_set_id(h) for h in sets],
+                                "words": [sketch_words(h).view(np.int64) if len(h) else [] for h in sets]}
+                               | {c: bits[:, i] for i, c in enumerate(_BITS)})
 
 
 def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,20 +144,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shingles and stay alone; an empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = stored(docs.mapInPandas(_profiles, "doc_id long, n long, set_id long, " + ", ".join(f"{c} long" for c in _BITS)), "near-profiles")
+    profiles = stored(docs.mapInPandas(_profiles, "doc_id long, n long, set_id long, words array<long>, " + ", ".join(f"{c} long" for c in _BITS)), "near-profiles")
     # Equal sets act as one document from here on.
     sets = stored(profiles.filter("n > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "n", *_BITS)).alias("x"))
                   .select("set_id", "x.*"), "near-sets")
     # Sorting by key and set spreads even a word that very many sets share over several tasks.
-    met = stored(docs.mapInPandas(_offers, "key long, set_id long").repartitionByRange("key", "set_id")
+    met = stored(profiles.select(F.explode("words").alias("key"), "set_id").repartitionByRange("key", "set_id")
                  .sortWithinPartitions("key", "set_id").mapInPandas(_met, "key long, set_id long"), "near-met")
     texts = stored(docs.join(met.select("set_id").distinct().join(sets, "set_id").select("doc_id"), "doc_id", "left_semi"), "near-texts")
 
-    # Two members of each group, picked by a hash that differs from group to group, meet all the others.
-    pick = F.col("set_id").bitwiseXOR(F.col("key"))
-    centres = met.groupBy("key").agg(F.min(pick).alias("lo"), F.max(pick).alias("hi")).filter("lo < hi")
+    # The members of each group that come first and last by set_id meet all the others. These are often the
+    # same few in all groups of a document, so the pairs grow with the documents, not with the groups' squares.
+    centres = met.groupBy("key").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).filter("lo < hi")
     pairs = (met.join(centres, "key")
-             .select("set_id", F.explode(F.array(F.col("lo").bitwiseXOR(F.col("key")), F.col("hi").bitwiseXOR(F.col("key")))).alias("c"))
+             .select("set_id", F.explode(F.array("lo", "hi")).alias("c"))
              .filter("set_id != c").select(F.least("set_id", "c").alias("x"), F.greatest("set_id", "c").alias("y")).distinct())
     close = stored(pairs.join(sets.alias("p"), F.col("x") == F.col("p.set_id")).join(sets.alias("q"), F.col("y") == F.col("q.set_id"))
                    .filter(_may_link("p", "q"))
