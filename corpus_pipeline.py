@@ -45,10 +45,12 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     first words only.
     """
     draws = stored(mix_sources(docs).filter("taken > 0").select("doc_id", "size", "full_passes", "extra_words"), "mix-draws")
-    # A possessive pattern of exactly this many words keeps the blanks between them.
-    pattern = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("extra_words").cast("string"), F.lit("}"))
+    # Each part is a word and the blanks after it; blanks at the start of the text are a part of their own.
+    parts = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    leading = F.rlike("text", F.lit(r"^[\x20\x09-\x0D]")).cast("int")
+    beginning = F.array_join(F.slice(parts, F.lit(1), F.col("extra_words").cast("int") + leading), "")
     cut = (F.col("extra_words") > 0) & (F.col("extra_words") < F.col("size"))
-    last = F.when(cut, F.regexp_substr("text", pattern)).when(F.col("extra_words") > 0, F.col("text"))
+    last = F.when(cut, beginning).when(F.col("extra_words") > 0, F.col("text"))
     texts = F.concat(F.array_repeat("text", F.col("full_passes")), F.when(last.isNotNull(), F.array(last)).otherwise(F.array().cast("array<string>")))
     return (docs.join(draws, "doc_id").select("doc_id", F.explode(texts).alias("text"), "lang", "source")
             .withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS))
