@@ -25,8 +25,10 @@ from closingbell.llm.common import stored, table
 from closingbell.llm.hashing import Powers, range_hashes
 
 WIDTH = 200
-GRAM = 32
-BLOCK_BYTES = 2_000_000
+# Grams this long keep phrases and lines that are merely common from bringing texts together.
+GRAM = 100
+# Small enough for a processor's cache.
+BLOCK_BYTES = 250_000
 MAX_SEGMENTS = 2000
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -67,8 +69,8 @@ def repeated_starts(segments: list[bytes], width: int = WIDTH) -> list[np.ndarra
     bwt = text[suffixes - 1]
     back = np.argsort(bwt, kind="stable")  # row j extends row back[j] by the byte before it
     marked = np.r_[True, bwt[back[1:]] != bwt[back[:-1]]]  # no byte in common with the row above
-    rows = np.flatnonzero(~marked)
-    lower, upper = back[rows - 1], back[rows]
+    rows = np.flatnonzero(~marked).astype(np.int32)
+    lower, upper = back[rows - 1].astype(np.int32), back[rows].astype(np.int32)
     new = marked
     for _ in range(1, width):
         # Rows one byte longer than a pair of suffixes between which a boundary was just marked.
@@ -86,16 +88,7 @@ def repeated_starts(segments: list[bytes], width: int = WIDTH) -> list[np.ndarra
     return [shared[e - len(s) - 1:e - width] for s, e in zip(segments, ends)]
 
 
-def _runs(flags: np.ndarray, width: int) -> list[list[int]]:
-    """Byte ranges covered by the strings at the flagged starts, as [from, to) pairs that do not touch."""
-    at = np.flatnonzero(flags)
-    if not len(at):
-        return []
-    cut = np.flatnonzero(np.diff(at) > width)
-    return np.c_[at[np.r_[0, cut + 1]], at[np.r_[cut, len(at) - 1]] + width].tolist()
-
-
-def repeated_ranges(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def repeated_ranges(docs: DataFrame, width: int = WIDTH, max_segments: int = MAX_SEGMENTS) -> DataFrame:
     """``doc_id`` and byte ranges ``start``, ``end`` that repeated strings cover; ranges may overlap."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = Powers()
@@ -124,22 +117,28 @@ def repeated_ranges(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for text, cuts in zip(batch["text"], batch["cuts"]):
                 data = text.encode()
-                yield pd.DataFrame([(c["anchor"], c["digest"], c["n"], c["kinds"], data[c["first"]:c["first"] + c["count"] + width - 1])
-                                    for c in cuts], columns=["anchor", "digest", "n", "kinds", "bytes"])
+                rows += [(c["anchor"], c["digest"], c["n"], c["kinds"], data[c["first"]:c["first"] + c["count"] + width - 1])
+                         for c in cuts]
+            yield pd.DataFrame(rows, columns=["anchor", "digest", "n", "kinds", "bytes"])
 
     pieces = stored(texts.join(lists, "doc_id").mapInPandas(take, "anchor long, digest long, n long, kinds long, bytes binary"), "spans-pieces")
-    small = pieces.filter(F.col("kinds") <= MAX_SEGMENTS)
+    small = pieces.filter(F.col("kinds") <= max_segments)
     size = small.agg(F.sum(F.length("bytes"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         flags = repeated_starts(list(block["bytes"]), width)
-        return pd.DataFrame({"anchor": block["anchor"], "digest": block["digest"],
-                             "runs": [_runs(f | (n > 1), width) for f, n in zip(flags, block["n"])]})
-
-    shape = "anchor long, digest long, runs array<array<int>>"
+        starts = [np.flatnonzero(f | (n > 1)) for f, n in zip(flags, block["n"])]
+        some = [len(x) > 0 for x in starts]
+        block = block.loc[some, ["anchor", "digest"]]
+        starts = [x for x in starts if len(x)]
+        return block.assign(low=[x[0] for x in starts], high=[x[-1] for x in starts])
+
+    # The starts of a segment lie less than `width` apart, so what its repeated strings cover is one range.
+    shape = "anchor long, digest long, low int, high int"
     found = small.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks))).applyInPandas(compare, shape)
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,18 +149,18 @@ def repeated_ranges(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 h = range_hashes(np.frombuffer(piece, np.uint8), at, at + width, powers)
                 yield pd.DataFrame({"anchor": anchor, "digest": digest, "n": n, "at": at, "string": h.view(np.int64)})
 
-    single = stored(pieces.filter(F.col("kinds") > MAX_SEGMENTS)
+    single = stored(pieces.filter(F.col("kinds") > max_segments)
                     .mapInPandas(strings, "anchor long, digest long, n long, at int, string long"), "spans-strings")
     common = single.groupBy("anchor", "string").agg(F.sum("n").alias("times")).filter("times > 1").select("anchor", "string")
-    crowded = single.join(common, ["anchor", "string"]).select(
-        "anchor", "digest", F.array("at", F.col("at") + width).alias("run"))
-    runs = stored(found.select("anchor", "digest", F.explode("runs").alias("run")).unionByName(crowded), "spans-runs")
+    crowded = single.join(common, ["anchor", "string"]).groupBy("anchor", "digest").agg(
+        F.min("at").alias("low"), F.max("at").alias("high"))
+    runs = stored(found.unionByName(crowded), "spans-runs")
     differing = mixed.join(runs, ["anchor", "digest"]).select(
-        "doc_id", (F.col("first") + F.col("run")[0]).alias("start"), (F.col("first") + F.col("run")[1]).alias("end"))
+        "doc_id", (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + width).alias("end"))
     return equal.unionByName(differing)
 
 
-def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = WIDTH, max_segments: int = MAX_SEGMENTS) -> DataFrame:
     """Removes every byte that a repeated string of ``width`` bytes covers.
 
     Strings are judged on the input, in the same document or another, also where they overlap; they never
@@ -170,7 +169,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     bytes, which may start or end inside a character). Null and empty texts have no bytes.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    ranges = repeated_ranges(docs, width).groupBy("doc_id").agg(
+    ranges = repeated_ranges(docs, width, max_segments).groupBy("doc_id").agg(
         F.collect_set(F.array("start", "end")).alias("ranges"))
 
     def drop(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
