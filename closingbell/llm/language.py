@@ -61,7 +61,8 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGU
     known = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = known.join(sizes, "lang").filter(chance * F.col("docs") < docs_per_language).select("lang", "text")
+    # One row per language, of which the model itself holds a megabyte each: small enough to send along.
+    sample = known.join(F.broadcast(sizes), "lang").filter(chance * F.col("docs") < docs_per_language).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
