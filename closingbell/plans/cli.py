@@ -5,10 +5,11 @@
     python -m closingbell.plans.cli daily       EXPORT --root WAREHOUSE [--today D]
     python -m closingbell.plans.cli maintenance EXPORT --root WAREHOUSE [--as-of D] [--retention 90]
     python -m closingbell.plans.cli setup       EXPORT --root WAREHOUSE
+    python -m closingbell.plans.cli gate        EXPORT --root WAREHOUSE
 
 ``EXPORT`` is a folder of exported tables and landed bars; ``WAREHOUSE`` is
 where new table versions are written (seeded from the export). The result
-row is printed; a FAILED run gives exit code 1.
+row is printed; a FAILED run or a gate that refuses gives exit code 1.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ import argparse
 import logging
 import sys
 
-from closingbell.plans import loading
+from closingbell.plans import loading, reports
+from closingbell.plans.common import writable
 
 
 def parse(argv: list[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="closingbell", description="Run a warehouse job.")
-    parser.add_argument("job", choices=["ingest", "backfill", "daily", "maintenance", "setup"])
+    parser.add_argument("job", choices=["ingest", "backfill", "daily", "maintenance", "setup", "gate"])
     parser.add_argument("tables_dir")
     parser.add_argument("--root", required=True, help="warehouse location for new table versions")
     parser.add_argument("--today", default=None)
@@ -43,6 +45,8 @@ def run(spark, args: argparse.Namespace):
         return loading.daily_job(spark, args.tables_dir, args.today, args.lookback or 7, args.root)
     if args.job == "maintenance":
         return loading.maintenance_run(spark, args.tables_dir, args.as_of, None, args.retention, args.root)
+    if args.job == "gate":
+        return reports.quality_gate(spark, writable(spark, args.tables_dir, args.root), strict=True)
     return loading.warehouse_setup(spark, args.tables_dir, args.root)
 
 

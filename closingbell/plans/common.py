@@ -10,8 +10,13 @@ from closingbell.session import fresh_location
 from closingbell.sources.warehouse import Warehouse
 
 
-def read_only(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """A read-only view of an exported warehouse folder."""
+def read_only(spark: SparkSession, tables_dir: str | Warehouse) -> Warehouse:
+    """A read-only view of an exported warehouse folder.
+
+    Every report that takes a folder also takes an open :class:`Warehouse`, and then sees what ingests wrote.
+    """
+    if isinstance(tables_dir, Warehouse):
+        return tables_dir
     return Warehouse(spark, root=None, seed=tables_dir)
 
 

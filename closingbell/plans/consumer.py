@@ -26,7 +26,13 @@ def _tables(spark: SparkSession, tables_dir: str, ticker: str | None):
 
 
 def quote(spark: SparkSession, tables_dir: str, ticker: str, as_of=None) -> DataFrame:
-    """The snapshot row of one ticker, without the 30-day volume."""
+    """The snapshot row of one ticker, without the 30-day volume.
+
+    Without ``as_of``, a warehouse that stores its snapshot answers from it; otherwise it is computed.
+    """
+    wh = read_only(spark, tables_dir)
+    if as_of is None and wh.exists("stock_snapshot"):
+        return wh.table("stock_snapshot").filter(F.col("ticker") == ticker.upper()).drop("avg_vol_30d")
     f, s, c = _tables(spark, tables_dir, ticker)
     return market.stock_snapshot(f, s, c, today_or(as_of)).drop("avg_vol_30d")
 

@@ -21,7 +21,7 @@ from closingbell import schemas
 from closingbell.functions.dates import as_date, as_timestamp, wall_clock
 from closingbell.operators import dimensions, facts as factops, joins, market, quality, validation
 from closingbell.plans.common import now_or, today_or, writable
-from closingbell.plans.ledger import close_run, open_run
+from closingbell.plans.ledger import close_run, next_run_id, open_run
 from closingbell.sources import feed as feedsrc
 from closingbell.sources.tables import feed as read_feed
 from closingbell.sources.tables import watchlist as read_watchlist
@@ -40,12 +40,11 @@ def _top(df: DataFrame, column: str) -> int:
 
 
 def warehouse_marks(wh: Warehouse) -> dict:
-    """Largest run, error and price ids and the stock count, in one job.
+    """Largest error and price ids and the stock count, in one job.
 
     Each table contributes one pruned column to a single union aggregate.
     """
     parts = [
-        wh.table("pipeline_runs").select(F.lit("run").alias("k"), F.col("run_id").alias("v")),
         wh.table("error_log").select(F.lit("error").alias("k"), F.col("error_id").alias("v")),
         wh.table("fact_prices").select(F.lit("price").alias("k"), F.col("price_id").alias("v")),
         wh.table("dim_stock").select(F.lit("stock").alias("k"), F.col("stock_id").alias("v")),
@@ -55,7 +54,7 @@ def warehouse_marks(wh: Warehouse) -> dict:
         union = union.unionByName(part)
     got = {r["k"]: r for r in union.groupBy("k").agg(F.max("v").alias("top"), F.count(F.lit(1)).alias("n")).collect()}
     top = lambda k: int(got[k]["top"] or 0) if k in got else 0
-    return {"run": top("run"), "error": top("error"), "price": top("price"),
+    return {"error": top("error"), "price": top("price"),
             "stocks": int(got["stock"]["n"]) if "stock" in got else 0}
 
 
@@ -116,20 +115,21 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
 
     With ``lookback_days`` the run takes trade dates from ``today - lookback``
     to ``today``; with ``None`` it takes every date in ``feed`` (a stream's
-    micro-batch). ``replay`` first removes quarantine rows already logged
-    under ``run_id``, so a replayed batch replaces its own records.
+    micro-batch). ``replay`` repeats a run that stopped half-way, under its old
+    ``run_id`` and ``now``: quarantine rows it already logged are replaced, and
+    facts it already stored (they carry ``now``) count as inserted.
     """
     started = now_or(now)
     clock = time.monotonic()
     day = today_or(today)
-    marks = warehouse_marks(wh)
-    run_id = run_id if run_id is not None else marks["run"] + 1
+    run_id = run_id if run_id is not None else next_run_id(wh)
     open_run(wh, run_id, started)
-    fetched = rejected = inserted = 0
-    tickers = marks["stocks"]
-    small = tickers <= joins.BROADCAST_MAX_ROWS
+    tickers = fetched = rejected = inserted = 0
     status, message = "SUCCESS", None
     try:
+        marks = warehouse_marks(wh)
+        tickers = marks["stocks"]
+        small = tickers <= joins.BROADCAST_MAX_ROWS
         stocks = wh.table("dim_stock")
         if lookback_days is None:
             start = end = None
@@ -151,6 +151,8 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
         fetched, rejected = int(counts.get["fetched"]), int(counts.get["rejected"])
         clean = tagged.filter(F.col("error_type").isNull()).drop("error_type")
         inserted = load_facts(wh, clean, started, start, end, marks["price"], small)
+        if replay:  # the first attempt may have stored its facts before it stopped
+            inserted = wh.table("fact_prices").filter(F.col("created_at") == wall_clock(started)).count()
         try:
             refresh_snapshot(wh, day, small)
         except Exception as exc:
@@ -158,7 +160,7 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
         status = "PARTIAL" if rejected else "SUCCESS"
     except Exception as exc:
         log.exception("ingest run %s failed", run_id)
-        status, message = "FAILED", str(exc)[:2000]
+        status, message = "FAILED", str(exc)
         fetched = rejected = inserted = 0
     duration = round(time.monotonic() - clock, 2)
     close_run(wh, run_id, started, started + dt.timedelta(seconds=duration), tickers_fetched=tickers,

@@ -1,6 +1,6 @@
 """The health-check job: run the six checks, log them, alert on FAIL, exit non-zero.
 
-Run it as ``python -m closingbell.plans.quality_job TABLES_DIR [--today D]``;
+Run it as ``python -m closingbell.plans.quality_job TABLES_DIR [--root WAREHOUSE] [--today D]``;
 the process exit code is 1 when any check FAILs.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closingbell.plans.common import read_only
+from closingbell.plans.common import read_only, writable
 from closingbell.plans.loading import run_quality
 
 log = logging.getLogger(__name__)
@@ -33,11 +33,13 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run the warehouse health checks.")
     parser.add_argument("tables_dir")
     parser.add_argument("--today", default=None)
+    parser.add_argument("--root", default=None, help="live warehouse to check instead of the export alone")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
     from closingbell.session import build_session
     spark = build_session(args.master)
-    row = quality_run(spark, args.tables_dir, args.today).first()
+    tables = writable(spark, args.tables_dir, args.root) if args.root else args.tables_dir
+    row = quality_run(spark, tables, args.today).first()
     log.info("quality %s, failed: %s", row["worst_status"], row["failed_checks"])
     return int(row["exit_code"])
 

@@ -43,9 +43,9 @@ def raw_price_scan(spark: SparkSession, tables_dir: str, start, end) -> DataFram
 
 
 def watchlist_scan(spark: SparkSession, tables_dir: str, today=None, lookback_days: int = 7) -> DataFrame:
-    """The last ``lookback_days`` of EQ bars for every tracked ticker."""
+    """The last ``lookback_days`` of EQ bars for every tracked ticker; unreadable files are passed over."""
     stocks = read_only(spark, tables_dir).table("dim_stock")
-    return feedsrc.watchlist_scan(read_feed(spark, tables_dir), stocks, today_or(today), lookback_days)
+    return feedsrc.watchlist_scan(read_feed(spark, tables_dir, skip_unreadable=True), stocks, today_or(today), lookback_days)
 
 
 def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,10 +306,23 @@ def quality_summary(spark: SparkSession, tables_dir: str, today=None, **threshol
     return quality.quality_summary(quality_report(spark, tables_dir, today, **thresholds))
 
 
-def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether downstream work may start after an ingest."""
+def quality_gate(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Whether downstream work may start after an ingest.
+
+    With ``strict`` a refusal raises :class:`GateRefused` with the reason, which stops the calling task.
+    """
     wh = read_only(spark, tables_dir)
-    return quality.quality_gate(ledger_view(wh.table("pipeline_runs")), wh.table("fact_prices"))
+    gate = quality.quality_gate(ledger_view(wh.table("pipeline_runs")), wh.table("fact_prices"))
+    if strict:
+        answer = gate.first()
+        if not answer["ok"]:
+            raise GateRefused(answer["reason"])
+        return spark.createDataFrame([answer], gate.schema)
+    return gate
+
+
+class GateRefused(RuntimeError):
+    """Downstream work must not start."""
 
 
 def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:

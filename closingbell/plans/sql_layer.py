@@ -2,7 +2,7 @@
 
 ``register_tables`` exposes the warehouse tables as temporary views,
 ``register_views`` adds the analytics under stable names, and
-``register_ticker_report`` defines ``fn_ticker_report(ticker, from, to)``,
+``register_ticker_report`` defines ``price_report(symbol, first_day, last_day)``,
 callable from SQL (also per ticker through ``LATERAL``, which Spark
 decorrelates into one join plan rather than one query per ticker).
 """
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import as_date
+from closingbell.operators import facts as factops
 from closingbell.operators import market
 from closingbell.plans.common import read_only, today_or
 from closingbell.sources.warehouse import Warehouse
@@ -22,34 +23,26 @@ from closingbell.sources.warehouse import Warehouse
 TABLE_VIEWS = ("dim_stock", "dim_date", "fact_prices")
 ANALYTIC_VIEWS = ("sector_weekly_performance", "top_movers_30d", "volume_anomalies", "stock_snapshot")
 
-# Body of the table function. The range filter runs before the window, so
-# averages restart at ``p_from``; frames count rows. The second branch
-# returns no row for a known ticker and raises for an unknown one.
-TICKER_REPORT_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION fn_ticker_report(p_ticker STRING, p_from DATE, p_to DATE)
-RETURNS TABLE (price_id BIGINT, ticker STRING, trade_date DATE,
-               open DECIMAL(12,4), high DECIMAL(12,4), low DECIMAL(12,4), close DECIMAL(12,4),
-               vwap DECIMAL(12,4), volume BIGINT, ma_7d DOUBLE, ma_30d DOUBLE)
+# The range restricts the rows before the averages are taken, so these restart on its first day. The date
+# key carries the same range into the fact scan. The last part yields no row, but raises for an unknown symbol.
+PRICE_REPORT_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION price_report(symbol STRING, first_day DATE, last_day DATE)
+RETURNS TABLE (price_id BIGINT, ticker STRING, trade_date DATE, open DECIMAL(12,4), high DECIMAL(12,4),
+               low DECIMAL(12,4), close DECIMAL(12,4), vwap DECIMAL(12,4), volume BIGINT, ma_7d DOUBLE, ma_30d DOUBLE)
 RETURN
-  SELECT f.price_id, s.ticker, d.full_date AS trade_date,
-         f.open, f.high, f.low, f.close, f.vwap, f.volume,
-         CAST(ROUND(AVG(f.close) OVER (PARTITION BY f.stock_id ORDER BY d.full_date, f.price_id
-                                       ROWS BETWEEN 6 PRECEDING AND CURRENT ROW), 2) AS DOUBLE) AS ma_7d,
-         CAST(ROUND(AVG(f.close) OVER (PARTITION BY f.stock_id ORDER BY d.full_date, f.price_id
-                                       ROWS BETWEEN 29 PRECEDING AND CURRENT ROW), 2) AS DOUBLE) AS ma_30d
-  FROM fact_prices f
-  JOIN dim_stock s ON f.stock_id = s.stock_id
-  JOIN dim_date d ON f.date_id = d.date_id
-  WHERE s.ticker = p_ticker AND d.full_date BETWEEN p_from AND p_to
+  SELECT price_id, ticker, trade_date, open, high, low, close, vwap, volume,
+         double(round(avg(close) OVER (by_day ROWS 6 PRECEDING), 2)),
+         double(round(avg(close) OVER (by_day ROWS 29 PRECEDING), 2))
+  FROM stock_days
+  WHERE ticker = symbol AND trade_date BETWEEN first_day AND last_day
+    AND date_id BETWEEN bigint(date_format(first_day, 'yyyyMMdd')) AND bigint(date_format(last_day, 'yyyyMMdd'))
   UNION ALL
   SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
-  FROM (SELECT count(*) AS hits FROM dim_stock k WHERE k.ticker = p_ticker) guard
-  WHERE CASE WHEN guard.hits = 0 THEN raise_error(concat('unknown ticker: ', p_ticker)) ELSE FALSE END
-"""
+  FROM (SELECT count(*) AS listed FROM dim_stock WHERE ticker = symbol)
+  WHERE if(listed = 0, raise_error('unknown ticker: ' || symbol), false)
+""".replace("by_day", "PARTITION BY ticker ORDER BY trade_date, price_id")
 
-ALL_TICKERS_REPORT = """
-SELECT r.* FROM dim_stock s, LATERAL fn_ticker_report(s.ticker, :p_from, :p_to) r
-"""
+ALL_TICKERS_REPORT = "SELECT r.* FROM dim_stock s, LATERAL price_report(s.ticker, :first_day, :last_day) r"
 
 
 def register_tables(wh: Warehouse) -> None:
@@ -73,21 +66,23 @@ def register_views(wh: Warehouse, as_of: dt.date | str) -> list[str]:
 
 
 def register_ticker_report(wh: Warehouse) -> None:
-    """Defines ``fn_ticker_report`` over the warehouse's tables."""
+    """Defines ``price_report`` over the warehouse's tables."""
     register_tables(wh)
-    wh.spark.sql(TICKER_REPORT_FUNCTION)
+    days = factops.star_join(wh.table("fact_prices"), wh.table("dim_stock"), wh.table("dim_date"))
+    days.withColumnRenamed("full_date", "trade_date").createOrReplaceTempView("stock_days")
+    wh.spark.sql(PRICE_REPORT_FUNCTION)
 
 
 def ticker_report(spark: SparkSession, ticker: str, start, end) -> DataFrame:
     """One call of the registered table function (raises for an unknown ticker)."""
-    return spark.sql("SELECT * FROM fn_ticker_report(:t, :p_from, :p_to)",
-                     args={"t": ticker, "p_from": as_date(start), "p_to": as_date(end)})
+    return spark.sql("SELECT * FROM price_report(:symbol, :first_day, :last_day)",
+                     args={"symbol": ticker, "first_day": as_date(start), "last_day": as_date(end)})
 
 
 def ticker_report_sql(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
     """The table function called once per listed ticker, as one SQL query."""
     register_ticker_report(read_only(spark, tables_dir))
-    return spark.sql(ALL_TICKERS_REPORT, args={"p_from": as_date(start), "p_to": as_date(end)})
+    return spark.sql(ALL_TICKERS_REPORT, args={"first_day": as_date(start), "last_day": as_date(end)})
 
 
 def sql_view_layer(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

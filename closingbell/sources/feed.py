@@ -19,15 +19,14 @@ from closingbell.schemas import BAR_COLUMNS, FEED
 EQUITY_SERIES = "EQ"
 
 
-def read_landed(spark: SparkSession, *paths: str) -> DataFrame:
+def read_landed(spark: SparkSession, *paths: str, skip_unreadable: bool = False) -> DataFrame:
     """Landed bars from parquet files or folders, with the feed schema.
 
-    Unreadable or corrupt files are skipped instead of failing the job.
+    An unreadable file fails the job, and the error names it. ``skip_unreadable`` passes over such files
+    instead; Spark logs a warning for each.
     """
-    return (spark.read.schema(FEED)
-            .option("ignoreCorruptFiles", "true")
-            .option("ignoreMissingFiles", "true")
-            .parquet(*paths))
+    skip = str(skip_unreadable).lower()
+    return spark.read.schema(FEED).option("ignoreCorruptFiles", skip).option("ignoreMissingFiles", skip).parquet(*paths)
 
 
 def canonical_columns(feed: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ def read_export(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMAS[name]).parquet(export_path(tables_dir, name))
 
 
-def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_export(spark, tables_dir, "feed_bars")
+def feed(spark: SparkSession, tables_dir: str, skip_unreadable: bool = False) -> DataFrame:
+    return read_landed(spark, export_path(tables_dir, "feed_bars"), skip_unreadable=skip_unreadable)
 
 
 def watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from closingbell import schemas
 from closingbell.plans import loading
 from closingbell.plans.ledger import ledger_view
+from closingbell.sources.feed import read_landed
 from closingbell.sources.warehouse import Warehouse
-from closingbell.streaming.incremental import run_stream, stream_totals
+from closingbell.streaming.incremental import batch_runs, run_stream, stream_totals
 from tests.builders import D, T, feed_row, stock_row, write_export
 
 TODAY = D(2026, 1, 20)
@@ -173,10 +174,10 @@ def test_stream_equals_batch_and_survives_restart(spark, sf001, scratch):
     ts = F.unix_micros(F.col("fetched_at").cast("timestamp"))
     feed.filter(ts <= cut).coalesce(1).write.parquet(f"{scratch}/landing/a")
     wh = Warehouse(spark, f"{scratch}/stream", seed=sf001)
-    base = run_stream(spark, wh, f"{scratch}/landing", f"{scratch}/ckpt", files_per_batch=1, run_checks=False)
+    run_stream(spark, wh, f"{scratch}/landing", f"{scratch}/ckpt", files_per_batch=1, run_checks=False)
     feed.filter(ts > cut).coalesce(1).write.parquet(f"{scratch}/landing/b")
-    assert run_stream(spark, wh, f"{scratch}/landing", f"{scratch}/ckpt", files_per_batch=1, run_checks=False) == base
-    totals = stream_totals(wh, base).first()
+    run_stream(spark, wh, f"{scratch}/landing", f"{scratch}/ckpt", files_per_batch=1, run_checks=False)
+    totals = stream_totals(wh, f"{scratch}/ckpt").first()
     assert totals["runs"] == 2
     batch = Warehouse(spark, f"{scratch}/batch", seed=sf001)
     one = loading.run_ingest(batch, feed, lookback_days=None)
@@ -215,9 +216,12 @@ def test_failed_micro_batch_stops_stream_before_checkpoint(spark, sf001, scratch
     with pytest.raises(Exception, match="FAILED"):
         run_stream(spark, wh, f"{scratch}/landing", f"{scratch}/ckpt", files_per_batch=1, run_checks=False)
     monkeypatch.setattr(inc, "run_ingest", real)
-    base = run_stream(spark, wh, f"{scratch}/landing", f"{scratch}/ckpt", files_per_batch=1, run_checks=False)
+    run_stream(spark, wh, f"{scratch}/landing", f"{scratch}/ckpt", files_per_batch=1, run_checks=False)
+    base = batch_runs(spark, f"{scratch}/ckpt").first()["run_id"]
     runs = ledger_view(wh.table("pipeline_runs")).filter(F.col("run_id") >= base).collect()
     assert len(runs) == 1 and runs[0]["status"] in ("SUCCESS", "PARTIAL")
+    # The first attempt had stored its facts already; the replay still reports them.
+    assert runs[0]["rows_inserted"] == wh.table("fact_prices").filter(F.col("created_at") == runs[0]["run_timestamp"]).count() > 0
     replayed = wh.table("error_log").filter(F.col("pipeline_run_id") == base).count()
     assert replayed == runs[0]["rows_rejected"]
 
@@ -236,3 +240,73 @@ def test_daily_job_alerts_on_fail_and_survives_a_quality_error(spark, sf001, scr
     monkeypatch.setattr(loading, "run_quality", broken)
     again = loading.daily_job(spark, sf001, "2026-12-31", 7, f"{scratch}/b").first()
     assert again["status"] in ("SUCCESS", "PARTIAL") and again["quality_status"] is None
+
+
+def small_export(spark, folder, **tables):
+    return write_export(spark, folder, stocks=[stock_row(1, "AAA"), stock_row(2, "BBB")], **tables)
+
+
+def test_batch_ingest_between_two_stream_batches_keeps_its_rows(spark, scratch):
+    bad = lambda s, d: feed_row(symbol=s, day=d, close=None)
+    folder = small_export(spark, f"{scratch}/src", feed=[bad("AAA", D(2026, 1, 15))])
+    wh = Warehouse(spark, f"{scratch}/wh", seed=folder)
+    land = lambda name, row: spark.createDataFrame([row], schemas.FEED).coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+    stream = lambda: run_stream(spark, wh, f"{scratch}/landing", f"{scratch}/ckpt", run_checks=False)
+    land("a", bad("AAA", D(2026, 1, 16)))
+    stream()
+    loading.run_ingest(wh, read_landed(spark, f"{folder}/feed_bars.parquet"), lookback_days=None)
+    land("b", bad("BBB", D(2026, 1, 17)))
+    stream()
+    assert ledger_view(wh.table("pipeline_runs")).count() == 3
+    assert wh.table("error_log").select("pipeline_run_id").distinct().count() == wh.table("error_log").count() == 3
+    assert stream_totals(wh, f"{scratch}/ckpt").first()["runs"] == 2
+
+
+def test_unreadable_landed_file_stops_the_stream_until_repaired(spark, scratch):
+    import os
+    import pytest
+    wh = Warehouse(spark, f"{scratch}/wh", seed=small_export(spark, f"{scratch}/src"))
+    landing = f"{scratch}/landing".removeprefix("file:").replace("//", "/")
+    os.makedirs(landing)
+    with open(f"{landing}/a.parquet", "wb") as f:
+        f.write(b"not a parquet file")  # made up for the test
+    stream = lambda: run_stream(spark, wh, landing, f"{scratch}/ckpt", run_checks=False)
+    with pytest.raises(Exception, match="FAILED"):
+        stream()
+    spark.createDataFrame([feed_row(symbol="AAA")], schemas.FEED).coalesce(1).write.parquet(f"{scratch}/good")
+    good = f"{scratch}/good".removeprefix("file:").replace("//", "/")
+    part = next(p for p in os.listdir(good) if p.endswith(".parquet") and p.startswith("part"))
+    os.replace(f"{good}/{part}", f"{landing}/a.parquet")
+    stream()
+    assert wh.table("fact_prices").count() == 1
+    assert stream_totals(wh, f"{scratch}/ckpt").first()["rows_inserted"] == 1
+
+
+def test_failure_before_the_load_is_recorded(spark, scratch, monkeypatch):
+    folder = small_export(spark, f"{scratch}/src", feed=[feed_row(symbol="AAA")])
+    wh = Warehouse(spark, f"{scratch}/wh", seed=folder)
+
+    def unreadable(wh):
+        raise OSError("fact table is unreadable " + "x" * 3000)
+
+    monkeypatch.setattr(loading, "warehouse_marks", unreadable)
+    result = loading.run_ingest(wh, read_landed(spark, f"{folder}/feed_bars.parquet"), lookback_days=None)
+    run = ledger_view(wh.table("pipeline_runs")).first()
+    assert result["status"] == run["status"] == "FAILED" and run["rows_fetched"] == run["rows_inserted"] == 0
+    assert run["error_message"].endswith("x" * 3000)
+
+
+def test_reports_and_strict_gate_see_a_live_warehouse(spark, scratch):
+    import pytest
+    from closingbell.plans import cli, consumer, reports
+    folder = small_export(spark, f"{scratch}/src", feed=[feed_row(symbol="AAA", day=D(2026, 1, 15), close=97.0)])
+    wh = Warehouse(spark, f"{scratch}/wh", seed=folder)
+    with pytest.raises(reports.GateRefused, match="No pipeline_runs row found"):
+        reports.quality_gate(spark, wh, strict=True)
+    assert cli.main(["gate", folder, "--root", f"{scratch}/wh"], spark=spark) == 1
+    loading.run_ingest(wh, read_landed(spark, f"{folder}/feed_bars.parquet"), today="2026-01-15")
+    assert reports.quality_gate(spark, wh, strict=True).first()["ok"]
+    assert cli.main(["gate", folder, "--root", f"{scratch}/wh"], spark=spark) == 0
+    for as_of in ("2026-01-15", None):  # computed, then read from the stored snapshot
+        assert float(consumer.quote(spark, wh, "aaa", as_of=as_of).first()["latest_close"]) == 97.0
+    assert consumer.history(spark, wh, "aaa", to_date="2026-01-15").count() == 1
