@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.functions.dates import as_date, date_key, wall_clock
 from closingbell.operators.joins import fits, per_stock
-from closingbell.schemas import DIM_DATE, DIM_STOCK
-
-log = logging.getLogger(__name__)
+from closingbell.schemas import DIM_DATE
 
 # Exchange code written on every stock row.
 EXCHANGE = "NSE"
@@ -51,73 +48,45 @@ def calendar_dimension(existing: DataFrame, start: dt.date | str, end: dt.date |
     return existing.select(*DIM_DATE.fieldNames()).unionByName(new.select(*DIM_DATE.fieldNames()))
 
 
-def duplicated_versions(revisions: DataFrame) -> list[int]:
-    """Watchlist versions that list some symbol more than once (small result)."""
-    dupes = (revisions.groupBy("list_version", "symbol").count()
-             .filter(F.col("count") > 1).select("list_version").distinct())
-    return sorted(int(r[0]) for r in dupes.collect())
-
+def rejected_versions(revisions: DataFrame) -> DataFrame:
+    """The ``list_version`` of each watchlist revision that lists some symbol more than once."""
+    return (revisions.groupBy("list_version", "symbol").count().filter(F.col("count") > 1)
+            .select("list_version").distinct())
 
-def upsert_stocks(dim: DataFrame, batch: DataFrame, now: dt.datetime, top_id: int | None = None) -> DataFrame:
-    """Type-1 upsert of ``(symbol, company_name, sector)`` rows on ticker.
 
-    A known ticker takes the incoming name and sector (a null sector too) and
-    exchange; its stock_id, is_active and created_at survive. A new symbol
-    gets the next free stock_id above ``top_id`` (the dimension's largest id
-    when omitted), is_active true and ``created_at = now``. Tickers absent
-    from the batch are kept as they are.
+def latest_listing(revisions: DataFrame) -> DataFrame:
+    """Each symbol's name and sector as its newest accepted revision states them.
 
-    The batch must hold each symbol once. New ids are numbered in ticker
-    order over the new symbols only, which are one revision of a
-    hand-maintained watchlist.
+    A revision that lists a symbol twice is rejected whole. Applying the accepted revisions one after another
+    ends in these same values, as a later revision overwrites an earlier one.
     """
-    if top_id is None:
-        top_id = int(dim.agg(F.max("stock_id")).first()[0] or 0)
-    incoming = batch.select(F.col("symbol").alias("ticker"),
-                            F.col("company_name").alias("in_name"),
-                            F.col("sector").alias("in_sector"),
-                            F.lit(True).alias("incoming"))
-    merged = dim.join(incoming, "ticker", "full_outer")
-    known = merged.filter(F.col("stock_id").isNotNull())
-    fresh = merged.filter(F.col("stock_id").isNull())
-    known_rows = known.select(
-        "stock_id", "ticker",
-        F.when(F.col("incoming"), F.col("in_name")).otherwise(F.col("company_name")).alias("company_name"),
-        F.when(F.col("incoming"), F.col("in_sector")).otherwise(F.col("sector")).alias("sector"),
-        F.when(F.col("incoming"), F.lit(EXCHANGE)).otherwise(F.col("exchange")).alias("exchange"),
-        "is_active", "created_at",
-    )
-    new_rows = fresh.select(
-        (F.lit(top_id) + F.row_number().over(Window.orderBy("ticker"))).cast("long").alias("stock_id"),
-        "ticker", F.col("in_name").alias("company_name"), F.col("in_sector").alias("sector"),
-        F.lit(EXCHANGE).alias("exchange"), F.lit(True).alias("is_active"),
-        wall_clock(now).alias("created_at"))
-    return known_rows.unionByName(new_rows).select(*DIM_STOCK.fieldNames())
+    accepted = revisions.join(F.broadcast(rejected_versions(revisions)), "list_version", "left_anti")
+    return (accepted.groupBy("symbol").agg(F.max(F.struct("list_version", "company_name", "sector")).alias("last"))
+            .select("symbol", "last.company_name", "last.sector"))
 
 
-def watchlist_versions(revisions: DataFrame) -> tuple[list[int], set[int]]:
-    """(all versions in order, versions that list some symbol twice); both small."""
-    versions = sorted(int(r[0]) for r in revisions.select("list_version").distinct().collect())
-    return versions, set(duplicated_versions(revisions))
+def stock_rows(listed: DataFrame, top_id: int, now: dt.datetime) -> DataFrame:
+    """New active stocks for ``(symbol, company_name, sector)`` rows, with ids above ``top_id`` (unique, not dense)."""
+    return listed.select(
+        (F.lit(top_id) + 1 + F.monotonically_increasing_id()).alias("stock_id"),
+        F.col("symbol").alias("ticker"), "company_name", "sector", F.lit(EXCHANGE).alias("exchange"),
+        F.lit(True).alias("is_active"), wall_clock(now).alias("created_at"))
 
 
-def apply_watchlist(dim: DataFrame, revisions: DataFrame, now: dt.datetime,
-                    versions: list[int] | None = None) -> tuple[DataFrame, list[int]]:
-    """Applies watchlist versions in order; returns (new dimension, rejected versions).
+def upsert_stocks(dim: DataFrame, listed: DataFrame, now: dt.datetime) -> DataFrame:
+    """Type-1 upsert of ``(symbol, company_name, sector)`` rows, each symbol once, on ticker.
 
-    A version that lists some symbol twice is rejected whole and changes
-    nothing. Jobs that store the dimension commit one version per revision
-    instead (see the stock upsert job), which keeps each plan shallow.
+    A known ticker takes the listed name and sector (a null sector too) and exchange; its stock_id, is_active and
+    created_at survive. A new symbol becomes a new stock. Tickers that are not listed are kept as they are.
     """
-    all_versions, rejected = watchlist_versions(revisions)
-    versions = all_versions if versions is None else versions
-    out = dim.select(*DIM_STOCK.fieldNames())
-    for version in versions:
-        if version in rejected:
-            log.warning("watchlist version %s lists a symbol twice; rejected whole", version)
-            continue
-        out = upsert_stocks(out, revisions.filter(F.col("list_version") == version), now)
-    return out, sorted(v for v in versions if v in rejected)
+    top_id = int(dim.agg(F.max("stock_id")).first()[0] or 0)
+    incoming = listed.select(F.col("symbol").alias("ticker"), F.struct("company_name", "sector").alias("new"))
+    given = lambda name, value: F.when(F.col("new").isNotNull(), value).otherwise(F.col(name)).alias(name)
+    known = dim.join(incoming, "ticker", "left").select(
+        "stock_id", "ticker", given("company_name", F.col("new.company_name")), given("sector", F.col("new.sector")),
+        given("exchange", F.lit(EXCHANGE)), "is_active", "created_at")
+    fresh = listed.join(dim.select("ticker"), F.col("symbol") == F.col("ticker"), "left_anti")
+    return known.unionByName(stock_rows(fresh, top_id, now))
 
 
 def unique_dim(dim: DataFrame, key: str, value: str) -> DataFrame:

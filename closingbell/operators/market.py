@@ -63,18 +63,15 @@ def sector_weekly_performance(facts: DataFrame, stocks: DataFrame, calendar: Dat
 def sector_performance_report(weeks: DataFrame) -> DataFrame:
     """Sector weeks numbered newest week first (``position`` from 1).
 
-    Week offsets come from a window over one row per week; rows are then
-    numbered inside their own week, so no step sorts all rows in one task.
+    A week's few sector rows are gathered first, so the numbering sorts one row per week and the facts are read once.
     """
-    per_week = weeks.groupBy("year", "week_number").agg(F.count(F.lit(1)).alias("n"))
+    values = ["sector", "avg_daily_return_pct", "total_volume", "stocks_in_sector"]
+    per_week = weeks.groupBy("year", "week_number").agg(F.sort_array(F.collect_list(F.struct(*values))).alias("sectors"))
     newest_first = Window.orderBy(F.desc("year"), F.desc("week_number"))
-    offsets = per_week.select("year", "week_number",
-                              (F.sum("n").over(newest_first) - F.col("n")).alias("offset"))
-    in_week = Window.partitionBy("year", "week_number").orderBy(F.asc_nulls_first("sector"))
-    return (weeks.join(F.broadcast(offsets), ["year", "week_number"])
-            .select("sector", "year", "week_number", "avg_daily_return_pct", "total_volume",
-                    "stocks_in_sector",
-                    (F.col("offset") + F.row_number().over(in_week)).cast("int").alias("position")))
+    before = F.sum(F.size("sectors")).over(newest_first) - F.size("sectors")
+    return (per_week.withColumn("before", before).select("year", "week_number", "before", F.posexplode("sectors").alias("nth", "s"))
+            .select("s.sector", "year", "week_number", "s.avg_daily_return_pct", "s.total_volume", "s.stocks_in_sector",
+                    (F.col("before") + F.col("nth") + 1).cast("int").alias("position")))
 
 
 # -- trailing windows -----------------------------------------------------------

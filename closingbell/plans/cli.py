@@ -30,6 +30,7 @@ def parse(argv: list[str] | None) -> argparse.Namespace:
     parser.add_argument("--today", default=None)
     parser.add_argument("--as-of", default=None)
     parser.add_argument("--lookback", type=int, default=None)
+    parser.add_argument("--ticker", action="append", help="ingest only this ticker; may be repeated")
     parser.add_argument("--retention", type=int, default=90)
     parser.add_argument("--master", default="local[*]")
     return parser.parse_args(argv)
@@ -37,7 +38,7 @@ def parse(argv: list[str] | None) -> argparse.Namespace:
 
 def run(spark, args: argparse.Namespace):
     if args.job == "ingest":
-        return loading.ingest_run(spark, args.tables_dir, args.today, args.lookback or 7, args.root)
+        return loading.ingest_run(spark, args.tables_dir, args.today, args.lookback or 7, args.root, tickers=args.ticker)
     if args.job == "backfill":
         return loading.backfill(spark, args.tables_dir, args.today,
                                 args.lookback or loading.DEFAULT_BACKFILL_DAYS, args.root)

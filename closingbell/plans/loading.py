@@ -110,9 +110,13 @@ def refresh_snapshot(wh: Warehouse, as_of: dt.date | str, small_stocks: bool | N
 
 
 def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int | None = 7,
-               now: dt.datetime | None = None, run_id: int | None = None, replay: bool = False) -> dict:
+               now: dt.datetime | None = None, run_id: int | None = None, replay: bool = False,
+               stocks: DataFrame | None = None) -> dict:
     """One ingest run over landed bars; returns the run's counters.
 
+    ``stocks`` are the rows of the stock dimension whose bars are taken, all when omitted. ``snapshot_rows`` in the
+    result is None when the snapshot could not be refreshed, which does not fail the run.
+
     With ``lookback_days`` the run takes trade dates from ``today - lookback``
     to ``today``; with ``None`` it takes every date in ``feed`` (a stream's
     micro-batch). ``replay`` repeats a run that stopped half-way, under its old
@@ -125,12 +129,13 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
     run_id = run_id if run_id is not None else next_run_id(wh)
     open_run(wh, run_id, started)
     tickers = fetched = rejected = inserted = 0
+    snapshot_rows = None
     status, message = "SUCCESS", None
     try:
         marks = warehouse_marks(wh)
-        tickers = marks["stocks"]
-        small = tickers <= joins.BROADCAST_MAX_ROWS
-        stocks = wh.table("dim_stock")
+        small = marks["stocks"] <= joins.BROADCAST_MAX_ROWS
+        tickers = marks["stocks"] if stocks is None else stocks.count()
+        stocks = wh.table("dim_stock") if stocks is None else stocks
         if lookback_days is None:
             start = end = None
             bars = feedsrc.tracked_bars(feed, stocks, small_stocks=small)
@@ -154,7 +159,7 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
         if replay:  # the first attempt may have stored its facts before it stopped
             inserted = wh.table("fact_prices").filter(F.col("created_at") == wall_clock(started)).count()
         try:
-            refresh_snapshot(wh, day, small)
+            snapshot_rows = refresh_snapshot(wh, day, small)
         except Exception as exc:
             log.warning("snapshot refresh skipped: %s", exc)
         status = "PARTIAL" if rejected else "SUCCESS"
@@ -167,7 +172,7 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
               rows_fetched=fetched, rows_inserted=inserted, rows_rejected=rejected,
               duration_seconds=duration, status=status, error_message=message)
     return {"run_id": run_id, "status": status, "rows_fetched": fetched, "rows_inserted": inserted,
-            "rows_rejected": rejected, "duration_seconds": duration}
+            "rows_rejected": rejected, "duration_seconds": duration, "snapshot_rows": snapshot_rows}
 
 
 def _result_frame(spark: SparkSession, result: dict) -> DataFrame:
@@ -178,10 +183,11 @@ def _result_frame(spark: SparkSession, result: dict) -> DataFrame:
 # -- jobs over an exported folder ---------------------------------------------------
 
 def ingest_run(spark: SparkSession, tables_dir: str, today=None, lookback_days: int = 7,
-               warehouse_root: str | None = None, now=None) -> DataFrame:
-    """One ingest of the last ``lookback_days`` of landed bars into the warehouse."""
+               warehouse_root: str | None = None, now=None, tickers: list[str] | None = None) -> DataFrame:
+    """One ingest of the last ``lookback_days`` of landed bars, of the given ``tickers`` only if there are any."""
     wh = writable(spark, tables_dir, warehouse_root)
-    result = run_ingest(wh, read_feed(spark, tables_dir), today=today, lookback_days=lookback_days, now=now)
+    chosen = wh.table("dim_stock").filter(F.col("ticker").isin(tickers)) if tickers else None
+    result = run_ingest(wh, read_feed(spark, tables_dir), today=today, lookback_days=lookback_days, now=now, stocks=chosen)
     return _result_frame(spark, result)
 
 
@@ -319,19 +325,15 @@ def json_export(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str |
 
 
 def stock_upsert(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None, now=None) -> DataFrame:
-    """Applies every watchlist version in order to the stock dimension, one
-    committed dimension version per accepted revision; a revision listing a
-    symbol twice is logged and skipped."""
+    """Brings the stock dimension up to the watchlist's revisions in one write.
+
+    The result is that of applying the revisions in order; a revision listing a symbol twice is logged and skipped.
+    """
     wh = writable(spark, tables_dir, warehouse_root)
     revisions = read_watchlist(spark, tables_dir)
-    versions, rejected = dimensions.watchlist_versions(revisions)
-    clock = now_or(now)
-    for version in versions:
-        if version in rejected:
-            log.warning("watchlist version %s rejected: a symbol is listed twice", version)
-            continue
-        batch = revisions.filter(F.col("list_version") == version)
-        wh.replace("dim_stock", dimensions.upsert_stocks(wh.table("dim_stock"), batch, clock))
+    for row in dimensions.rejected_versions(revisions).toLocalIterator():
+        log.warning("watchlist version %s rejected: a symbol is listed twice", row["list_version"])
+    wh.replace("dim_stock", dimensions.upsert_stocks(wh.table("dim_stock"), dimensions.latest_listing(revisions), now_or(now)))
     return wh.table("dim_stock").select("stock_id", "ticker", "company_name", "sector", "exchange", "is_active")
 
 
@@ -354,6 +356,15 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
 
 
+def setup_tables(wh: Warehouse, start=CALENDAR_START, end=CALENDAR_END) -> None:
+    """Creates the tables that are missing and extends the calendar to the given dates."""
+    for name in SETUP_TABLES + ["stock_snapshot"]:
+        wh.create(name)
+    dates = wh.table("dim_date")
+    if not dimensions.calendar_rows(wh.spark, start, end).join(dates, "full_date", "left_anti").isEmpty():
+        wh.replace("dim_date", dimensions.calendar_dimension(dates, start, end))
+
+
 def setup_warehouse(wh: Warehouse, revisions: DataFrame, start=CALENDAR_START, end=CALENDAR_END,
                     now=None, version: int = 1) -> None:
     """Creates the tables, seeds the calendar and the stock dimension; safe to repeat.
@@ -361,15 +372,10 @@ def setup_warehouse(wh: Warehouse, revisions: DataFrame, start=CALENDAR_START, e
     Existing dates are kept and stocks are upserted on ticker, so a repeat
     run leaves every table as it was.
     """
-    for name in SETUP_TABLES + ["stock_snapshot"]:
-        wh.create(name)
-    dates = wh.table("dim_date")
-    if dimensions.calendar_rows(wh.spark, start, end).join(dates.select("full_date"), "full_date",
-                                                           "left_anti").limit(1).count():
-        wh.replace("dim_date", dimensions.calendar_dimension(dates, start, end))
+    setup_tables(wh, start, end)
     stocks = wh.table("dim_stock")
-    seeded, _ = dimensions.apply_watchlist(stocks, revisions.filter(F.col("list_version") == version),
-                                           now_or(now), versions=[version])
+    listed = dimensions.latest_listing(revisions.filter(F.col("list_version") == version))
+    seeded = dimensions.upsert_stocks(stocks, listed, now_or(now))
     if not _same_rows(seeded.drop("created_at"), stocks.drop("created_at")):
         wh.replace("dim_stock", seeded)
 

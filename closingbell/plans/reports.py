@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.operators import dimensions, facts as factops, indicators, market, quality, validation
+from closingbell.operators import audit, breadth, dimensions, facts as factops, indicators, market, quality, validation
 from closingbell.plans.common import read_only, today_or
 from closingbell.plans.ledger import ledger_view
 from closingbell.sources import feed as feedsrc
@@ -353,3 +353,21 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit(exported).alias("table_name"), "row_count")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# -- audits and breadth -----------------------------------------------------------------
+
+def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trade date: stocks that rose, fell or stood still, and new 52-week highs and lows."""
+    return breadth.market_breadth(*_dims(spark, tables_dir))
+
+
+def fact_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts whose close the exchange has restated, or that no valid landed bar supports."""
+    return audit.fact_audit(*_dims(spark, tables_dir), _eq(spark, tables_dir))
+
+
+def quarantine_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each quarantined ticker and day: how often it was logged, and whether its price is stored or could be."""
+    errors = read_only(spark, tables_dir).table("error_log")
+    return audit.quarantine_review(errors, *_dims(spark, tables_dir), _eq(spark, tables_dir))
