@@ -17,11 +17,17 @@ D = dt.date
 T = dt.datetime
 
 
-def feed_row(symbol="TCS", day=D(2026, 1, 15), open=92.0, high=100.0, low=90.0, close=95.0, prev_close=94.0,
-             vwap=95.0, volume=10_000, series="EQ", fetched_at=T(2026, 1, 15, 20, 0), batch_file="b1",
-             stamp=None):
-    """A landed bar; by default stamped the way the exchange does (18:30 of the day before)."""
+SAME = object()  # stands for "equal to the close"
+
+
+def feed_row(symbol="TCS", day=D(2026, 1, 15), open=SAME, high=SAME, low=SAME, close=40.0, prev_close=SAME,
+             vwap=SAME, volume=1000, series="EQ", fetched_at=T(2026, 1, 15, 20, 0), batch_file="b1", stamp=None):
+    """A landed bar of a day without any trading range: every price not given equals the close.
+
+    By default it is stamped the way the exchange does (18:30 of the day before).
+    """
     ts = stamp or (T(day.year, day.month, day.day) - dt.timedelta(hours=5, minutes=30))
+    open, high, low, prev_close, vwap = (close if x is SAME else x for x in (open, high, low, prev_close, vwap))
     return (symbol, series, ts, open, high, low, close, prev_close, None, vwap, volume, None, None,
             fetched_at, batch_file)
 
@@ -30,9 +36,6 @@ def stock_row(stock_id, ticker, sector="IT", active=True, name=None):
     return (stock_id, ticker, name or f"{ticker} Ltd", sector, "NSE", active, T(2025, 1, 1))
 
 
-SAME = object()  # stands for "equal to the close"
-
-
 def _price(x):
     return None if x is None else decimal.Decimal(str(x)).quantize(decimal.Decimal("0.0001"))
 

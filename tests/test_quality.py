@@ -23,26 +23,22 @@ def one(df):
     return df.first().asDict()
 
 
-def test_freshness(spark):
-    today = D(2026, 6, 30)
-    ok = one(q.check_freshness(facts_df(spark, [fact_row(1, 1, D(2026, 6, 26), 1.0)]), cal(spark), today, 5))
-    assert ok["status"] == "PASS" and ok["metrics"] == {"latest": "2026-06-26", "staleness_days": "4"}
-    assert ok["detail"] == "latest trade date 2026-06-26 (4d old)"
-    edge = one(q.check_freshness(facts_df(spark, [fact_row(1, 1, D(2026, 6, 25), 1.0)]), cal(spark), today, 5))
-    assert edge["status"] == "PASS"
-    stale = one(q.check_freshness(facts_df(spark, [fact_row(1, 1, D(2026, 6, 1), 1.0)]), cal(spark), today, 5))
-    assert stale["status"] == "FAIL" and stale["detail"] == "latest trade date 2026-06-01 is 29 days old (> 5)"
-    empty = one(q.check_freshness(facts_df(spark, []), cal(spark), today, 5))
-    assert empty["status"] == "FAIL" and empty["detail"] == "warehouse has no fact data"
-    assert empty["metrics"] == {"latest": None}
-
-
-def test_row_volume(spark):
-    many = facts_df(spark, [fact_row(i, 1, D(2026, 1, 1), 1.0) for i in range(100)])
-    assert one(q.check_row_volume(many, 100))["status"] == "PASS"
-    few = one(q.check_row_volume(facts_df(spark, [fact_row(1, 1, D(2026, 1, 1), 1.0)] * 12), 100))
-    assert few["status"] == "FAIL" and few["metrics"] == {"total_rows": "12", "min_rows": "100"}
-    assert few["detail"] == "only 12 fact rows (< floor 100) — warehouse may be empty or truncated"
+def test_freshness_allows_the_limit_and_no_day_more(spark):
+    newest = facts_df(spark, [fact_row(1, 1, D(2026, 3, 2), 1.0), fact_row(2, 2, D(2026, 2, 2), 1.0)])
+    check = lambda day, facts=newest: one(q.check_freshness(facts, cal(spark), day, 5))
+    at_limit, beyond, empty = check(D(2026, 3, 7)), check(D(2026, 3, 8)), check(D(2026, 3, 7), facts_df(spark, []))
+    assert at_limit["status"] == "PASS" and at_limit["detail"] == "latest trade date 2026-03-02 (5d old)"
+    assert at_limit["metrics"] == {"latest": "2026-03-02", "staleness_days": "5"}
+    assert beyond["status"] == "FAIL" and beyond["detail"] == "latest trade date 2026-03-02 is 6 days old (> 5)"
+    assert (empty["status"], empty["detail"], empty["metrics"]) == ("FAIL", "warehouse has no fact data", {"latest": None})
+
+
+def test_row_volume_passes_at_its_floor(spark):
+    rows = facts_df(spark, [fact_row(i, 1, D(2026, 1, 1), 1.0) for i in range(7)])
+    assert one(q.check_row_volume(rows, 7))["status"] == "PASS"
+    few = one(q.check_row_volume(rows, 8))
+    assert few["status"] == "FAIL" and few["metrics"] == {"total_rows": "7", "min_rows": "8"}
+    assert few["detail"] == "only 7 fact rows (< floor 8) — warehouse may be empty or truncated"
 
 
 def test_completeness(spark):
@@ -71,12 +67,11 @@ def test_duplicates_count_groups_and_price_sanity(spark):
     assert one(q.check_price_sanity(clean))["detail"] == "all prices positive and high >= low"
 
 
-def test_error_rate_warns_never_fails(spark):
-    errors = lambda n: spark.range(n).select(F.col("id").alias("error_id"))
-    assert one(q.check_error_rate(errors(5), 100))["status"] == "PASS"
-    assert one(q.check_error_rate(errors(100), 100))["status"] == "PASS"
-    warn = one(q.check_error_rate(errors(500), 100))
-    assert warn["status"] == "WARN" and warn["detail"] == "error_log has 500 rows (> 100)"
+def test_error_rate_warns_above_its_threshold(spark):
+    errors = spark.range(9).select(F.col("id").alias("error_id"))
+    assert one(q.check_error_rate(errors, 9))["status"] == "PASS"
+    warn = one(q.check_error_rate(errors, 8))
+    assert warn["status"] == "WARN" and warn["detail"] == "error_log has 9 rows (> 8)"
 
 
 def test_report_order_and_summary(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import math
 
@@ -21,58 +22,58 @@ def bars(spark, rows):
 
 
 def error_types(spark, rows):
-    return [r["error_type"] for r in v.classify(bars(spark, rows)).collect()]
-
-
-@pytest.mark.parametrize("change, expected", [
-    ({}, None),
-    ({"close": None}, "NULL_CLOSE"),
-    ({"close": NAN}, "NULL_CLOSE"),
-    ({"close": 0.0}, "INVALID_PRICE"),
-    ({"close": -5.0}, "INVALID_PRICE"),
-    ({"high": 85.0}, "OHLC_INVALID"),
-    ({"close": 200.0, "prev_close": 100.0}, "PRICE_ANOMALY"),
-    ({"prev_close": 0.0}, None),
-    ({"close": None, "high": 10.0, "low": 20.0}, "NULL_CLOSE"),
-    ({"low": NAN}, None),
-    ({"high": None}, None),
-    ({"close": 150.0, "prev_close": 100.0, "high": 160.0}, None),
-    ({"close": 151.0, "prev_close": 100.0, "high": 160.0}, "PRICE_ANOMALY"),
-    ({"prev_close": -94.0}, "PRICE_ANOMALY"),
-    ({"prev_close": None}, None),
-])
-def test_first_failing_rule(spark, change, expected):
-    assert error_types(spark, [feed_row(**change)]) == [expected]
+    """Each row's error type, found again by its volume."""
+    numbered = bars(spark, [r[:10] + (i,) + r[11:] for i, r in enumerate(rows)])
+    return [r["error_type"] for r in v.classify(numbered).orderBy("volume").collect()]
+
+
+CLOSES = {None: v.NULL_CLOSE, NAN: v.NULL_CLOSE, -8.0: v.INVALID_PRICE, 0.0: v.INVALID_PRICE, 40.0: None}
+
+
+def every_combination():
+    """(bar, first failing rule) for each kind of close, with and without a crossed range and a jump in price."""
+    for (close, fault), crossed, jumped in itertools.product(CLOSES.items(), (False, True), (False, True)):
+        bar = feed_row(close=close, high=7.0 if crossed else None, low=9.5, prev_close=1000.0 if jumped else None)
+        yield bar, fault or (v.OHLC_INVALID if crossed else v.PRICE_ANOMALY if jumped else None)
+
 
+def test_a_bar_is_charged_to_its_first_failing_rule(spark):
+    rows, expected = zip(*every_combination())
+    assert error_types(spark, rows) == list(expected)
 
-def test_split_is_exact_and_empty_input_gives_two_empty_outputs(spark):
-    rows = [feed_row(), feed_row(close=None)]
-    clean, rejected = v.validate_split(bars(spark, rows))
-    assert clean.count() == 1 and rejected.count() == 1
-    empty_clean, empty_rejected = v.validate_split(bars(spark, []))
-    assert empty_clean.count() == 0 and empty_rejected.count() == 0
-    assert "error_type" not in empty_clean.columns
+
+def test_limits_of_the_rules(spark):
+    moved = lambda close, prev: feed_row(close=close, prev_close=prev)
+    fine = [moved(40.0, 80.0), moved(120.0, 80.0), moved(40.0, 0.0), moved(40.0, None), moved(40.0, NAN),
+            feed_row(high=9.5, low=9.5), feed_row(high=None), feed_row(low=NAN)]
+    jumps = [moved(39.9, 80.0), moved(120.1, 80.0), moved(40.0, -40.0)]
+    assert error_types(spark, fine + jumps) == [None] * len(fine) + [v.PRICE_ANOMALY] * len(jumps)
+
+
+def test_split_loses_and_repeats_nothing(spark):
+    rows, expected = zip(*every_combination())
+    clean, rejected = v.validate_split(bars(spark, rows * 2))
+    assert (clean.count(), rejected.count()) == (2 * expected.count(None), 2 * (len(rows) - expected.count(None)))
+    assert clean.columns == bars(spark, []).columns
+    assert all(side.isEmpty() for side in v.validate_split(bars(spark, [])))
 
 
 def test_without_prev_close_column_no_anomaly(spark):
-    b = bars(spark, [feed_row(close=150.0, prev_close=None, high=160.0)]).drop("prev_close")
+    b = bars(spark, [feed_row(prev_close=1000.0)]).drop("prev_close")
     assert [r["error_type"] for r in v.classify(b).collect()] == [None]
 
 
-def test_error_record_payload_and_details(spark):
-    rows = [feed_row(close=None), feed_row(close=-5.0), feed_row(high=85.0),
-            feed_row(close=150.0, prev_close=100.0, high=160.0, low=NAN),
-            feed_row(close=156.25, prev_close=100.0, high=160.0)]
+def test_error_records_quote_the_offending_values(spark):
+    rows = [feed_row(close=None, open=3.5), feed_row(close=-8.0), feed_row(high=7.0, low=9.5), feed_row(close=50.0, prev_close=32.0)]
     _, rejected = v.validate_split(bars(spark, rows))
-    recs = {r["error_type"] + r["error_detail"]: r for r in v.error_records(rejected, 42).collect()}
-    details = sorted(r["error_detail"] for r in recs.values())
-    assert details == ["Close moved 56.3% from previous close", "Close price is -5.0", "Close price is null",
-                       "High (85.0) < Low (90.0)"]
-    nulls = [r for r in recs.values() if r["error_type"] == "NULL_CLOSE"][0]
-    assert nulls["pipeline_run_id"] == 42
-    payload = json.loads(nulls["raw_data"])
-    assert payload["open"] == 92.0 and payload["close"] is None and payload["trade_date"] == "2026-01-15"
-    assert set(payload) == {"ticker", "trade_date", "open", "high", "low", "close", "prev_close", "vwap", "volume"}
+    records = {r["error_type"]: r for r in v.error_records(rejected, 6).collect()}
+    assert {k: r["error_detail"] for k, r in records.items()} == {
+        v.NULL_CLOSE: "Close price is null", v.INVALID_PRICE: "Close price is -8.0",
+        v.OHLC_INVALID: "High (7.0) < Low (9.5)", v.PRICE_ANOMALY: "Close moved 56.3% from previous close"}
+    assert {r["pipeline_run_id"] for r in records.values()} == {6}
+    assert json.loads(records[v.NULL_CLOSE]["raw_data"]) == {
+        "ticker": "TCS", "trade_date": "2026-01-15", "open": 3.5, "high": None, "low": None, "close": None,
+        "prev_close": None, "vwap": None, "volume": 1000}
 
 
 def test_nan_is_written_as_null_in_payload(spark):
@@ -82,9 +83,10 @@ def test_nan_is_written_as_null_in_payload(spark):
 
 
 @pytest.mark.parametrize("stamp, day", [
-    (dt.datetime(2026, 6, 11, 18, 30), dt.date(2026, 6, 12)),
-    (dt.datetime(2026, 6, 7, 18, 30), dt.date(2026, 6, 8)),
-    (dt.datetime(2026, 6, 8, 0, 0), dt.date(2026, 6, 8)),
+    (dt.datetime(2025, 12, 31, 18, 29, 59), dt.date(2025, 12, 31)),
+    (dt.datetime(2025, 12, 31, 18, 30), dt.date(2026, 1, 1)),
+    (dt.datetime(2028, 2, 28, 18, 30), dt.date(2028, 2, 29)),
+    (dt.datetime(2028, 2, 29), dt.date(2028, 2, 29)),
 ])
 def test_trade_date_from_exchange_stamp(spark, stamp, day):
     df = spark.createDataFrame([feed_row(stamp=stamp)], schemas.FEED)
@@ -92,22 +94,16 @@ def test_trade_date_from_exchange_stamp(spark, stamp, day):
 
 
 def test_trade_date_ignores_session_time_zone(spark):
-    df = spark.createDataFrame([feed_row(stamp=dt.datetime(2026, 6, 11, 18, 30))], schemas.FEED)
+    df = spark.createDataFrame([feed_row(stamp=dt.datetime(2028, 2, 28, 18, 30))], schemas.FEED)
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
         for tz in ("UTC", "Asia/Kolkata", "America/New_York"):
             spark.conf.set("spark.sql.session.timeZone", tz)
-            assert feedsrc.trade_date_correction(df).first()["trade_date"] == dt.date(2026, 6, 12)
+            assert feedsrc.trade_date_correction(df).first()["trade_date"] == dt.date(2028, 2, 29)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
-def test_weekday_stamps_give_no_weekend_dates(spark):
-    rows = [feed_row(stamp=dt.datetime(2026, 6, d, 18, 30)) for d in range(7, 12)]
-    days = [r["trade_date"] for r in feedsrc.trade_date_correction(spark.createDataFrame(rows, schemas.FEED)).collect()]
-    assert all(d.weekday() < 5 for d in days)
-
-
 def test_non_eq_series_dropped_and_copies_kept(spark):
     rows = [feed_row(), feed_row(), feed_row(series="BE")]
     out = feedsrc.raw_price_scan(spark.createDataFrame(rows, schemas.FEED), "2026-01-01", "2026-01-31")
