@@ -45,24 +45,25 @@ def first_copy_per_key(projected: DataFrame) -> DataFrame:
             .select("stock_id", "date_id", *[F.col(f"w.{c}").alias(c) for c in FACT_VALUE_COLUMNS]))
 
 
-def unseen_keys(candidates: DataFrame, facts: DataFrame, start: dt.date | str | None = None,
-                end: dt.date | str | None = None) -> DataFrame:
+def unseen_keys(candidates: DataFrame, facts: DataFrame, first_day: int | None = None,
+                last_day: int | None = None) -> DataFrame:
     """Candidates whose ``(stock_id, date_id)`` is not yet in ``facts``.
 
-    With date bounds the fact side is cut to those date keys, which the
-    parquet scan prunes by row-group statistics.
+    ``first_day`` and ``last_day`` are date keys that bound the candidates. They cut the fact side too,
+    which the parquet scan prunes by row-group statistics.
     """
     existing = facts.select("stock_id", "date_id")
-    if start is not None:
-        existing = existing.filter(F.col("date_id") >= key_of(as_date(start)))
-    if end is not None:
-        existing = existing.filter(F.col("date_id") <= key_of(as_date(end)))
+    if first_day is not None:
+        existing = existing.filter(F.col("date_id") >= first_day)
+    if last_day is not None:
+        existing = existing.filter(F.col("date_id") <= last_day)
     return candidates.join(existing, ["stock_id", "date_id"], "left_anti")
 
 
-def new_fact_rows(projected: DataFrame, facts: DataFrame, start=None, end=None) -> DataFrame:
+def new_fact_rows(projected: DataFrame, facts: DataFrame, first_day: int | None = None,
+                  last_day: int | None = None) -> DataFrame:
     """The rows an idempotent load inserts: first copy of each key the table lacks."""
-    return unseen_keys(first_copy_per_key(projected), facts, start, end)
+    return unseen_keys(first_copy_per_key(projected), facts, first_day, last_day)
 
 
 def with_fact_ids(rows: DataFrame, base_id: int, loaded_at: dt.datetime) -> DataFrame:

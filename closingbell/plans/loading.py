@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell import schemas
-from closingbell.functions.dates import as_date, as_timestamp, wall_clock
+from closingbell.functions.dates import as_date, as_timestamp, date_key, wall_clock
 from closingbell.operators import dimensions, facts as factops, joins, market, quality, validation
 from closingbell.plans.common import now_or, today_or, writable
 from closingbell.plans.ledger import close_run, next_run_id, open_run
@@ -33,6 +33,9 @@ RESULT_SCHEMA = ("run_id bigint, status string, rows_fetched bigint, rows_insert
                  "rows_rejected bigint, duration_seconds double")
 MAX_BACKFILL_DAYS = 3650
 DEFAULT_BACKFILL_DAYS = 90
+FACT_ORDER = ["date_id", "stock_id"]
+# A table with more appended versions than this is merged into one by the nightly upkeep.
+MAX_DELTAS = 30
 
 
 def _top(df: DataFrame, column: str) -> int:
@@ -82,21 +85,21 @@ def drop_run_errors(wh: Warehouse, run_id: int) -> int:
     return gone
 
 
-def load_facts(wh: Warehouse, clean: DataFrame, loaded_at: dt.datetime, start=None, end=None,
-               base: int | None = None, small_stocks: bool | None = None) -> int:
+def load_facts(wh: Warehouse, clean: DataFrame, loaded_at: dt.datetime, first_day: int | None = None,
+               last_day: int | None = None, base: int | None = None, small_stocks: bool | None = None) -> int:
     """Idempotent load: inserts the first copy of each (stock_id, date_id) the
     fact table lacks and returns how many rows were inserted.
 
-    ``start``/``end`` bound the trade dates of ``clean``; they limit the fact
-    keys read for the anti join. Rows are written sorted by date key, so the
-    row-group statistics of each version let date-window scans skip it.
+    ``first_day``/``last_day`` are date keys that bound the trade dates of
+    ``clean``; they limit the fact keys read for the anti join. Each file written
+    covers a narrow range of dates, so date-window scans skip the others.
     """
     resolved = dimensions.resolve_keys(clean, wh.table("dim_stock"), wh.table("dim_date"), small_stocks)
     projected = factops.fact_projection(resolved, keep_lineage=True)
     existing = wh.table("fact_prices")
-    rows = factops.new_fact_rows(projected, existing, start, end)
+    rows = factops.new_fact_rows(projected, existing, first_day, last_day).repartitionByRange(*FACT_ORDER)
     base = _top(existing, "price_id") if base is None else base
-    return wh.append("fact_prices", factops.with_fact_ids(rows, base, loaded_at), sort_by=["date_id", "stock_id"])
+    return wh.append("fact_prices", factops.with_fact_ids(rows, base, loaded_at), sort_by=FACT_ORDER)
 
 
 def refresh_snapshot(wh: Warehouse, as_of: dt.date | str, small_stocks: bool | None = None) -> int:
@@ -137,7 +140,6 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
         tickers = marks["stocks"] if stocks is None else stocks.count()
         stocks = wh.table("dim_stock") if stocks is None else stocks
         if lookback_days is None:
-            start = end = None
             bars = feedsrc.tracked_bars(feed, stocks, small_stocks=small)
         else:
             start, end = day - dt.timedelta(days=lookback_days), day
@@ -148,14 +150,16 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
         tagged = validation.classify(bars)
         counts = Observation(f"ingest_run_{run_id}")
         observed = tagged.observe(counts, F.count(F.lit(1)).alias("fetched"),
-                                  F.count("error_type").alias("rejected"))
+                                  F.count("error_type").alias("rejected"),
+                                  F.min(date_key("trade_date")).alias("first_day"),
+                                  F.max(date_key("trade_date")).alias("last_day"))
         if replay:
             drop_run_errors(wh, run_id)
         bad = observed.filter(F.col("error_type").isNotNull())
         append_errors(wh, validation.error_records(bad, run_id), started, None if replay else marks["error"])
         fetched, rejected = int(counts.get["fetched"]), int(counts.get["rejected"])
         clean = tagged.filter(F.col("error_type").isNull()).drop("error_type")
-        inserted = load_facts(wh, clean, started, start, end, marks["price"], small)
+        inserted = load_facts(wh, clean, started, counts.get["first_day"], counts.get["last_day"], marks["price"], small)
         if replay:  # the first attempt may have stored its facts before it stopped
             inserted = wh.table("fact_prices").filter(F.col("created_at") == wall_clock(started)).count()
         try:
@@ -293,12 +297,28 @@ def snapshot_refresh(spark: SparkSession, tables_dir: str, as_of=None,
     return spark.createDataFrame([(refresh_snapshot(wh, today_or(as_of)),)], "rows_written bigint")
 
 
+def merge_versions(wh: Warehouse, max_deltas: int = MAX_DELTAS) -> list[str]:
+    """Rewrites each table that has more than ``max_deltas`` appended versions as one; returns their names.
+
+    The threshold spreads the cost of a rewrite over that many appends. Facts are ordered by date anew.
+    """
+    merged = []
+    for name in ("fact_prices", "error_log", "pipeline_runs"):
+        if wh.delta_count(name) > max_deltas:
+            rows = wh.table(name)
+            order = FACT_ORDER if name == "fact_prices" else None
+            wh.replace(name, rows.repartitionByRange(*order) if order else rows, sort_by=order)
+            merged.append(name)
+    return merged
+
+
 def maintenance_run(spark: SparkSession, tables_dir: str, as_of=None, now=None, retention_days: int = 90,
-                    warehouse_root: str | None = None) -> DataFrame:
-    """Nightly upkeep: snapshot rebuild and quarantine purge."""
+                    warehouse_root: str | None = None, max_deltas: int = MAX_DELTAS) -> DataFrame:
+    """Nightly upkeep: snapshot rebuild, quarantine purge and merging of many small versions."""
     wh = writable(spark, tables_dir, warehouse_root)
     rows = refresh_snapshot(wh, today_or(as_of))
     purged, _ = purge_errors(wh, now_or(now), retention_days)
+    merge_versions(wh, max_deltas)
     return spark.createDataFrame([(rows, purged)], "snapshot_rows bigint, errors_purged bigint")
 
 

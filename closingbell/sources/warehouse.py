@@ -99,6 +99,16 @@ class Warehouse:
                 found.append(Version(int(m.group(1)), m.group(2), f"{base}/{child}"))
         return sorted(found, key=lambda v: v.number)
 
+    def current(self, name: str) -> list[Version]:
+        """The versions that make up the table now: the newest full one, if any, and every later delta."""
+        versions = self.versions(name)
+        newest = max((i for i, v in enumerate(versions) if v.kind == "full"), default=0)
+        return versions[newest:]
+
+    def delta_count(self, name: str) -> int:
+        """How many appended versions a read of the table has to open."""
+        return sum(v.kind == "delta" for v in self.current(name))
+
     def _seed_path(self, name: str) -> str | None:
         if self.seed is None or name not in self.seed_files:
             return None
@@ -111,18 +121,12 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The current rows of a table: newest full version plus later deltas."""
         schema = schemas.WAREHOUSE_TABLES[name]
-        versions = self.versions(name)
-        fulls = [v for v in versions if v.kind == "full"]
-        paths: list[str] = []
-        if fulls:
-            last = fulls[-1]
-            paths.append(last.path)
-            paths += [v.path for v in versions if v.kind == "delta" and v.number > last.number]
-        else:
+        versions = self.current(name)
+        paths = [v.path for v in versions]
+        if not versions or versions[0].kind == "delta":
             seed = self._seed_path(name)
             if seed is not None:
-                paths.append(seed)
-            paths += [v.path for v in versions if v.kind == "delta"]
+                paths.insert(0, seed)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -310,3 +310,43 @@ def test_reports_and_strict_gate_see_a_live_warehouse(spark, scratch):
     for as_of in ("2026-01-15", None):  # computed, then read from the stored snapshot
         assert float(consumer.quote(spark, wh, "aaa", as_of=as_of).first()["latest_close"]) == 97.0
     assert consumer.history(spark, wh, "aaa", to_date="2026-01-15").count() == 1
+
+
+def test_backfilled_files_cover_narrow_date_ranges(spark, sf001, scratch):
+    loading.backfill(spark, sf001, today="2026-12-31", lookback_days=3650, warehouse_root=scratch)
+    stored = spark.read.parquet(Warehouse(spark, scratch, seed=sf001).versions("fact_prices")[-1].path)
+    files = (stored.groupBy(F.input_file_name().alias("file")).agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi"))
+             .orderBy("lo", "hi").collect())
+    assert all(a["hi"] <= b["lo"] for a, b in zip(files, files[1:]))
+
+
+def test_micro_batch_compares_keys_of_its_own_dates_only(spark, scratch, monkeypatch):
+    folder = export(spark, f"{scratch}/src", [])
+    wh = Warehouse(spark, f"{scratch}/wh", seed=folder)
+    bounds = []
+    real = loading.factops.new_fact_rows
+
+    def spy(projected, facts, first_day, last_day):
+        bounds.append((first_day, last_day))
+        return real(projected, facts, first_day, last_day)
+
+    monkeypatch.setattr(loading.factops, "new_fact_rows", spy)
+    rows = [feed_row(day=D(2026, 1, 14)), feed_row(day=D(2026, 1, 16))]
+    assert loading.run_ingest(wh, feed_df(spark, rows), lookback_days=None)["rows_inserted"] == 2
+    assert loading.run_ingest(wh, feed_df(spark, rows), lookback_days=None)["rows_inserted"] == 0
+    assert loading.run_ingest(wh, feed_df(spark, []), lookback_days=None)["rows_inserted"] == 0
+    assert bounds == [(20260114, 20260116)] * 2 + [(None, None)]
+
+
+def test_upkeep_merges_many_versions_into_one(spark, scratch):
+    folder = export(spark, f"{scratch}/src", [])
+    wh = Warehouse(spark, f"{scratch}/wh", seed=folder)
+    for day in (14, 15, 16):
+        loading.run_ingest(wh, feed_df(spark, [feed_row(day=D(2026, 1, day)), feed_row(close=None)]), today=TODAY, lookback_days=7)
+    names = ["fact_prices", "error_log", "pipeline_runs"]
+    before = {n: sorted(map(str, wh.table(n).collect())) for n in names}
+    loading.maintenance_run(spark, folder, TODAY, T(2026, 1, 20), 90, wh.root, max_deltas=3)
+    assert [len(wh.current(n)) for n in names] == [3, 3, 1]  # a run adds two events to the ledger
+    loading.maintenance_run(spark, folder, TODAY, T(2026, 1, 20), 90, wh.root, max_deltas=2)
+    assert [len(wh.current(n)) for n in names] == [1, 1, 1]
+    assert {n: sorted(map(str, wh.table(n).collect())) for n in names} == before
