@@ -102,8 +102,9 @@ def repeated_ranges(docs: DataFrame, width: int = WIDTH, max_segments: int = MAX
 
     texts = docs.select("doc_id", "text").filter(F.octet_length("text") >= width)
     segments = stored(texts.mapInPandas(cut, "doc_id long, first int, count int, anchor long, digest long"), "spans-segments")
-    anchors = (segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("lo"), F.max("digest").alias("hi"))
-               .filter("n > 1").select("anchor", (F.col("lo") != F.col("hi")).alias("mixed")))
+    # Stored, so that the join below shuffles the segments anew and can split an anchor that very many share.
+    anchors = stored(segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("lo"), F.max("digest").alias("hi"))
+                     .filter("n > 1").select("anchor", (F.col("lo") != F.col("hi")).alias("mixed")), "spans-anchors")
     again = stored(segments.join(anchors, "anchor"), "spans-again")
     end = F.col("first") + F.col("count") + (width - 1)
     equal = again.filter("not mixed").select("doc_id", F.col("first").alias("start"), end.alias("end"))
