@@ -29,11 +29,12 @@ TEMPLATES = [
 ]
 THRESHOLD = 0.7
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
-_TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+# A term is letters and digits, joined by single dots or hyphens. All else stands between terms.
+_BETWEEN = r"[^a-z0-9]{2,}|[^a-z0-9.-]|^[.-]|[.-]$"
 
 
 def _terms(text):
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
+    return F.array_remove(F.split(F.lower(text), _BETWEEN), "")
 
 
 def _anchors(templates: DataFrame, threshold: float) -> list[str]:
@@ -67,18 +68,13 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     rows = files.select(F.col("path").cast("string").alias("path"), F.coalesce("text", F.lit("")).alias("text"))
     notices = spark.createDataFrame(templates, "licence string, notice string")
     parts = notices.select("licence", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("licence", "term").count()
-    vocabulary = sorted(r["term"] for r in parts.select("term").distinct().collect())
 
-    # How many files hold each template term; a term of no template counts as the rarest.
+    # How many files hold each term, of the templates or not: a common word beside a notice must weigh little.
     n = rows.count()
-    words = F.split(F.lower("text"), r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])")
-    known = (rows.select(F.explode(F.array_intersect(words, F.lit(vocabulary))).alias("term"))
-             .groupBy("term").agg(F.count(F.lit(1)).alias("files")))
-    idf = parts.select("term").distinct().join(known, "term", "left").select(
-        "term", F.log((n + 2.0) / (F.coalesce("files", F.lit(0)) + 1.0)).alias("idf"))
-    idf = stored(idf, "licence-idf")
-    rarest = math.log(n + 2.0)
-    raw = parts.join(idf, "term").withColumn("w", F.col("count") * F.col("idf"))
+    known = stored(rows.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+                   .groupBy("term").agg(F.count(F.lit(1)).alias("files")), "licence-terms")
+    weight = F.col("count") * F.log((n + 2.0) / (F.coalesce("files", F.lit(0)) + 1.0))
+    raw = parts.join(known, "term", "left").withColumn("w", weight)
     norms = raw.groupBy("licence").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     vectors = stored(raw.join(norms, "licence").select("licence", "term", (F.col("w") / F.col("norm")).alias("weight")),
                      "licence-templates")
@@ -91,10 +87,10 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     lines = stored(rows.filter(has_anchor(F.col("text")))
                    .select("path", F.explode(F.split("text", r"\r?\n|\r")).alias("line")).filter(has_anchor(F.col("line"))),
                    "licence-lines")
-    terms = (lines.select("line").distinct().select("line", F.explode(_terms(F.col("line"))).alias("term"))
-             .groupBy("line", "term").count()
-             .join(F.broadcast(idf), "term", "left")
-             .withColumn("w", F.col("count") * F.coalesce("idf", F.lit(rarest))))
+    # Stored, so that the join can split a term that very many lines share.
+    counts = stored(lines.select("line").distinct().select("line", F.explode(_terms(F.col("line"))).alias("term"))
+                    .groupBy("line", "term").count(), "licence-line-terms")
+    terms = stored(counts.join(known, "term").select("line", "term", weight.alias("w")), "licence-line-weights")
     lengths = terms.groupBy("line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     cosine = F.sum(F.col("w") * F.col("weight")).alias("dot")
     matches = (terms.join(F.broadcast(vectors), "term").groupBy("line", "licence").agg(cosine)

@@ -139,3 +139,10 @@ def test_licences_are_found_and_inherited(spark):
     assert got["a/x.txt"] == got["a/b/y.txt"] == ("MIT", "inherited", "a/LICENSE")
     assert got["a/b/z.txt"] == ("Apache-2.0", "header", "a/b/z.txt")
     assert got["c/w.txt"] == got[None] == (None, None, None)
+
+
+def test_common_words_beside_a_notice_weigh_little(spark):
+    files = [(f"{i}.txt", f"it was day {i}") for i in range(300)] + [("x.txt", "It was released under the MIT License.")]
+    rows = scan_licences(spark.createDataFrame(files, "path string, text string")).filter("licence is not null").collect()
+    assert [(r.path, r.licence) for r in rows] == [("x.txt", "MIT")]
+    assert rows[0].similarity > 0.95
