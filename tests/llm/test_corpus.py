@@ -8,7 +8,7 @@ import random
 import pytest
 
 from closingbell.llm.language import learn_languages, predict_language
-from closingbell.llm.licences import scan_licences
+from closingbell.llm.licences import TEMPLATES, scan_licences
 from closingbell.llm.mixing import mix_sources
 from closingbell.llm.packing import pack_documents
 from closingbell.llm.toxicity import learn_toxicity, score_toxicity
@@ -146,3 +146,20 @@ def test_common_words_beside_a_notice_weigh_little(spark):
     rows = scan_licences(spark.createDataFrame(files, "path string, text string")).filter("licence is not null").collect()
     assert [(r.path, r.licence) for r in rows] == [("x.txt", "MIT")]
     assert rows[0].similarity > 0.95
+
+
+def test_licence_texts_and_wrapped_headers(spark):
+    full = {name: text for name, text in TEMPLATES if len(text) > 1000}
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2020 Some Body\n\n{text}") for name, text in full.items()]
+    files += [(f"{name}/src/a.txt", "plain words") for name in full]
+    # Made-up source files with the usual headers.
+    gpl = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+           "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."]
+    files += [("x/hash.py", "import a\n# " + "\n# ".join(gpl) + "\nrun(a)\n" * 30), ("x/star.c", "/*\n" + "\n".join(gpl) + "\n*/\n" + "int a;\n" * 30),
+              ("x/mit.js", "// " + full["MIT"].replace("\n", "\n// ") + "\nlet a = 1;\n" * 30), ("x/wrapped.md", "Released under the\nMIT License.\nIt counts birds.")]
+    files += [(f"y/{i}.txt", f"the number {i} is under a tree, and this is the work of version {i}") for i in range(200)]
+    got = {r.path: r.licence for r in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert len(full) == 11
+    assert {name: (got[f"{name}/LICENSE"], got[f"{name}/src/a.txt"]) for name in full} == {name: (name, name) for name in full}
+    assert (got["x/hash.py"], got["x/star.c"], got["x/mit.js"], got["x/wrapped.md"]) == ("GPL-3.0-or-later", "GPL-3.0-or-later", "MIT", "MIT")
+    assert not any(v for p, v in got.items() if p.startswith("y/"))
