@@ -1,12 +1,13 @@
 """Prepares a document table for training: five stages, each a Parquet table that the next one reads.
 
 Every stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame; all but the last return the columns of
-``documents`` (doc_id, text, lang, source, n_chars).
+``documents`` (doc_id, text, lang, source, n_chars). From the first stage to the mix, a ``row_key`` tells rows
+apart that share a doc_id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.llm.common import held_out, stored, table
@@ -17,25 +18,37 @@ from closingbell.llm.near_dedup import near_duplicates
 from closingbell.llm.packing import pack_documents
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+KEYED = [*COLUMNS, "row_key"]
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A key of its own for every row: the doc_id if that is unique, else a number that holds once it is written."""
+    repeated = docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null")
+    return F.col("doc_id").cast("long") if repeated.isEmpty() else F.monotonically_increasing_id()
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The documents with their row keys as ids, for operators that decide by doc_id."""
+    return docs.withColumn("doc_id", F.col("row_key"))
 
 
 def readable_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no recognisable language; ``lang`` becomes the predicted language."""
     model = learn_languages(docs.filter(~held_out(F.col("doc_id"))))
     named = predict_language(docs, model, keep=[c for c in COLUMNS if c not in ("doc_id", "lang")])
-    return named.filter(F.col("lang_pred") != UNKNOWN).withColumnRenamed("lang_pred", "lang").select(COLUMNS)
+    return named.filter(F.col("lang_pred") != UNKNOWN).withColumnRenamed("lang_pred", "lang").withColumn("row_key", row_key(docs)).select(KEYED)
 
 
 def first_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    dropped = exact_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(COLUMNS)
+    dropped = exact_duplicates(by_row(docs)).filter("not kept").select(F.col("doc_id").alias("row_key"))
+    return docs.join(dropped, "row_key", "left_anti").select(KEYED)
 
 
 def first_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    dropped = near_duplicates(docs).filter("component_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(COLUMNS)
+    dropped = near_duplicates(by_row(docs)).filter("component_id != doc_id").select(F.col("doc_id").alias("row_key"))
+    return docs.join(dropped, "row_key", "left_anti").select(KEYED)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +57,8 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     A document drawn several times gives as many rows. The one on the edge of its source's target gives its
     first words only.
     """
-    draws = stored(mix_sources(docs).filter("taken > 0").select("doc_id", "size", "full_passes", "extra_words"), "mix-draws")
+    draws = stored(mix_sources(by_row(docs)).filter("taken > 0")
+                   .select(F.col("doc_id").alias("row_key"), "size", "full_passes", "extra_words"), "mix-draws")
     # Each part is a word and the blanks after it; blanks at the start of the text are a part of their own.
     parts = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     leading = F.rlike("text", F.lit(r"^[\x20\x09-\x0D]")).cast("int")
@@ -52,7 +66,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     cut = (F.col("extra_words") > 0) & (F.col("extra_words") < F.col("size"))
     last = F.when(cut, beginning).when(F.col("extra_words") > 0, F.col("text"))
     texts = F.concat(F.array_repeat("text", F.col("full_passes")), F.when(last.isNotNull(), F.array(last)).otherwise(F.array().cast("array<string>")))
-    return (docs.join(draws, "doc_id").select("doc_id", F.explode(texts).alias("text"), "lang", "source")
+    return (docs.join(draws, "row_key").select("doc_id", F.explode(texts).alias("text"), "lang", "source")
             .withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS))
 
 
