@@ -33,10 +33,17 @@ def by_row(docs: DataFrame) -> DataFrame:
 
 
 def readable_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no recognisable language; ``lang`` becomes the predicted language."""
+    """Drops documents in no recognisable language; ``lang`` becomes the predicted language.
+
+    Without labels there is no language to predict: then only texts without a letter go, and ``lang`` stays.
+    """
     model = learn_languages(docs.filter(~held_out(F.col("doc_id"))))
-    named = predict_language(docs, model, keep=[c for c in COLUMNS if c not in ("doc_id", "lang")])
-    return named.filter(F.col("lang_pred") != UNKNOWN).withColumnRenamed("lang_pred", "lang").withColumn("row_key", row_key(docs)).select(KEYED)
+    if model.languages:
+        named = predict_language(docs, model, keep=[c for c in COLUMNS if c not in ("doc_id", "lang")])
+        readable = named.filter(F.col("lang_pred") != UNKNOWN).withColumnRenamed("lang_pred", "lang")
+    else:
+        readable = docs.filter(F.col("text").rlike(r"\p{L}"))
+    return readable.withColumn("row_key", row_key(docs)).select(KEYED)
 
 
 def first_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

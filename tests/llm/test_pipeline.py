@@ -16,3 +16,8 @@ def test_rows_that_share_an_id(spark, documents):
     assert sorted(r.text for r in docs.collect()) == sorted([*texts, "a text of its own that no other row has"])
     mixed = [r.text for r in weighted_mix(spark, docs, "").collect()]
     assert sorted(mixed) == sorted([*texts, "a text of its own that no other row has"])
+
+
+def test_documents_without_labels_stay(spark, documents):
+    docs = documents(["some words", None, "12 !?", "", "more words"], langs=dict.fromkeys(range(5)))
+    assert sorted((r.doc_id, r.lang) for r in readable_language(spark, docs, "").collect()) == [(0, None), (4, None)]
