@@ -34,7 +34,8 @@ def archive_pages(pages: DataFrame, root: str, date: str = "1970-01-01T00:00:00Z
     """Writes a WARC record for each row of ``pages`` (``page_id``, ``url``, ``html``) under ``root``.
 
     Of equal payloads of at least ``min_revisit_bytes`` the one with the smallest page_id is a response
-    and the others are revisits that refer to it; smaller payloads are all responses. Null html is an
+    and the others are revisits that refer to it; smaller payloads are all responses, and so are rows that
+    repeat the first page_id. Every payload is stored once, whatever ids its rows have. Null html is an
     empty payload; a null url leaves its header empty, and line breaks in a url are percent-encoded.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
@@ -58,15 +59,15 @@ def archive_pages(pages: DataFrame, root: str, date: str = "1970-01-01T00:00:00Z
         _header("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("bytes")).cast("string")))
     rows.select("page_id", F.when(revisit, F.col("first_id")).alias("refers_to"), "digest",
                 header.cast("binary").alias("header")).write.parquet(f"{root}/headers")
-    # Only one row of each payload leaves its partition: ids decide, and the bytes follow by a join on them.
-    keep = rows.filter(~revisit).select("page_id")
-    payload = pages.select("page_id", html.alias("payload"))
-    stored_once = payload.join(keep, payload["page_id"].eqNullSafe(keep["page_id"]), "left_semi")
-    small = F.octet_length("payload") < min_revisit_bytes
-    stored_once = stored_once.select(F.sha2("payload", 256).alias("digest"), F.col("payload").cast("binary").alias("payload"),
-                                     small.alias("small"))
-    stored_once.filter("not small").drop("small").write.parquet(f"{root}/payloads")
-    stored_once.filter("small").groupBy("digest").agg(F.first("payload").alias("payload")) \
+    # Ids and digests decide which payloads are stored, and the bytes follow by a join on them. Payloads are grouped
+    # only if several rows would store them: small ones, and those of rows that repeat a page_id or have none.
+    several = (F.count(F.lit(1)) > 1) | (F.min("bytes") < min_revisit_bytes)
+    keep = rows.filter(~revisit).groupBy("page_id", "digest").agg(several.alias("several"))
+    payload = pages.select("page_id", F.sha2(html, 256).alias("digest"), html.cast("binary").alias("payload"))
+    chosen = payload.join(keep, payload["page_id"].eqNullSafe(keep["page_id"]) & (payload["digest"] == keep["digest"])) \
+        .select(payload["digest"], "payload", "several")
+    chosen.filter("not several").drop("several").write.parquet(f"{root}/payloads")
+    chosen.filter("several").groupBy("digest").agg(F.first("payload").alias("payload")) \
         .write.mode("append").parquet(f"{root}/payloads")
 
 

@@ -163,3 +163,12 @@ def test_licence_texts_and_wrapped_headers(spark):
     assert {name: (got[f"{name}/LICENSE"], got[f"{name}/src/a.txt"]) for name in full} == {name: (name, name) for name in full}
     assert (got["x/hash.py"], got["x/star.c"], got["x/mit.js"], got["x/wrapped.md"]) == ("GPL-3.0-or-later", "GPL-3.0-or-later", "MIT", "MIT")
     assert not any(v for p, v in got.items() if p.startswith("y/"))
+
+
+def test_archive_of_repeated_page_ids(spark, scratch):
+    a, b, c = "a" * 200, "b" * 200, "c" * 200
+    pages = [(1, a), (1, a), (1, b), (0, b), (None, c), (None, c), (2, "short"), (2, "short")]
+    archive_pages(spark.createDataFrame([(i, "http://x", h) for i, h in pages], "page_id long, url string, html string"), scratch)
+    got = [(r.page_id, bytes(r.payload).decode()) for r in read_records(spark, scratch).collect()]
+    assert sorted(got, key=str) == sorted(pages, key=str)
+    assert spark.read.parquet(f"{scratch}/payloads").count() == 4
