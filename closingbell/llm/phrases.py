@@ -3,9 +3,10 @@
 Every word opens a window of the next words of its piece, padded where the piece ends. Only these longest windows are
 counted; a ROLLUP over their columns adds them up to the counts of all shorter phrases, and to the number of words.
 
-Windows are cut where two neighbours occur together too seldom to stand in any candidate. For that, blocks of text ask
-the owners of the pairs' hashes which of their pairs are frequent, and get a bit for each pair back; no list of pairs
-is ever sent to all tasks. Two pairs that share a 64-bit hash can only keep a window longer than it need be.
+Windows are cut where their next words, or all but one of them, stand together too seldom for any candidate. For that,
+blocks of text ask the owners of the phrases' hashes which of their phrases are frequent, and get a bit for each one
+back; no list of phrases is ever sent to all tasks. Phrases that share a 64-bit hash can only keep a window longer than
+it need be.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ from closingbell.llm.ordering import numbered
 MAX_WORDS = 4
 MIN_COUNT = 30
 PER_LANGUAGE = 2000
-# Bytes of text in a block, and word pairs that one task adds up.
+# Bytes of text in a block, and phrases that one task adds up.
 BLOCK_BYTES = 8_000_000
-SHARD_PAIRS = 4_000_000
+SHARD_PHRASES = 4_000_000
 _BREAK = b"\xff"  # no byte of UTF-8
 # Lower-cases A-Z and turns the marks that end a piece into breaks.
 _BYTES = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -39,7 +40,13 @@ def _block(number: int, lang: str, texts: list[bytes]) -> tuple:
     """Texts as numbers of their words; 0 separates pieces."""
     words = _BREAK.join([b"", *texts]).replace(_BREAK, b" \xff ").split()
     coded = pa.array(words, pa.binary()).dictionary_encode()
-    return number, lang, coded.indices.to_numpy().astype(np.int32).tobytes(), b" ".join(coded.dictionary.to_pylist())
+    # First the lowest byte of every number, then the next ones, which are mostly zero and so compress well.
+    planes = coded.indices.to_numpy().astype(np.int32).view(np.uint8).reshape(-1, 4).T
+    return number, lang, planes.tobytes(), b" ".join(coded.dictionary.to_pylist())
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.int32)[:, 0]
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
@@ -64,63 +71,75 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     return filled.mapInPandas(blocks, "block long, lang string, words binary, names binary")
 
 
-def _pairs(lang: str, words: bytes, names: bytes) -> tuple[np.ndarray, ...]:
-    """Numbers of a block's words, its distinct neighbouring pairs as sorted hashes, their counts, and the pair that each word opens (-1: none)."""
-    ids = np.frombuffer(words, np.int32)
-    hashes = pd.util.hash_array(np.array(names.split(b" "), object), categorize=False)
-    salt = pd.util.hash_array(np.array([lang], object))[0]
-    opens = np.full(len(ids), -1)
-    first = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
-    h = mix(mix(hashes[ids[first]] ^ salt) + hashes[ids[first + 1]])
-    pairs, opens[first], counts = np.unique(h, return_inverse=True, return_counts=True)
-    return ids, pairs, counts, opens
-
-
-def _shard_starts(pairs: np.ndarray, shards: int) -> np.ndarray:
+def _shard_starts(hashes: np.ndarray, shards: int) -> np.ndarray:
     limits = np.array([(k << 64) // shards for k in range(shards)], _U)
-    return np.r_[np.searchsorted(pairs, limits), len(pairs)]
+    return np.r_[np.searchsorted(hashes, limits), len(hashes)]
 
 
-def frequent_pairs(blocks: DataFrame, shards: int, min_count: int) -> DataFrame:
-    """For every block and range of hashes one bit per pair of the block: whether all blocks together hold it often enough."""
+def _reach(lang: str, words: bytes, names: bytes, often: dict[int, bytes], shards: int, size: int) -> tuple[np.ndarray, ...]:
+    """A block's word numbers, the words that each window may hold as far as shorter phrases tell, and its phrases of ``size`` words.
+
+    These are all whose two shorter phrases are frequent: where they start, their distinct hashes in order, which hash
+    each has, and how often each hash occurs.
+    """
+    ids = _numbers(words)
+    one = pd.util.hash_array(np.array(names.split(b" "), object), categorize=False)
+    hashes = one[ids] ^ pd.util.hash_array(np.array([lang], object))[0]
+    good = ids > 0
+    reach = good.astype(np.int8)
+    for k in range(2, size + 1):
+        start = np.flatnonzero(good[:-1] & good[1:])
+        hashes[start] = mix(mix(hashes[start]) + one[ids[start + k - 1]])
+        distinct, which, counts = np.unique(hashes[start], return_inverse=True, return_counts=True)
+        if k < size:
+            at, marks = _shard_starts(distinct, shards), np.zeros(len(distinct), bool)
+            for shard in range(shards):
+                if at[shard] < at[shard + 1]:
+                    marks[at[shard]:at[shard + 1]] = np.unpackbits(np.frombuffer(often[k * shards + shard], np.uint8), count=at[shard + 1] - at[shard])
+            good = np.zeros(len(ids), bool)
+            good[start[marks[which]]] = True
+            reach[good] = k
+    return ids, reach, start, distinct, which, counts
+
+
+def frequent_phrases(blocks: DataFrame, size: int, shards: int, min_count: int) -> DataFrame:
+    """For every block and range of hashes a bit for each phrase of ``size`` words: whether all blocks together hold it often enough.
+
+    ``blocks`` carry in ``often`` what is known of shorter phrases.
+    """
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for block, lang, words, names in batch[["block", "lang", "words", "names"]].itertuples(index=False):
-                _, pairs, counts, _ = _pairs(lang, words, names)
+            for block, *text, often in batch[["block", "lang", "words", "names", "often"]].itertuples(index=False):
+                *_, hashes, _, counts = _reach(*text, dict(often or {}), shards, size)
                 counts = np.minimum(counts, min_count).astype(np.uint16)
-                at = _shard_starts(pairs, shards)
-                yield pd.DataFrame([(block, k, pairs[a:b].tobytes(), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(at, at[1:])) if b > a],
-                                   columns=["block", "shard", "pairs", "counts"])
+                at = _shard_starts(hashes, shards)
+                yield pd.DataFrame([(block, k, hashes[a:b].tobytes(), counts[a:b].tobytes()) for k, (a, b) in enumerate(zip(at, at[1:])) if b > a],
+                                   columns=["block", "shard", "hashes", "counts"])
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        pairs = np.concatenate([np.frombuffer(x, _U) for x in asked["pairs"]])
+        hashes = np.concatenate([np.frombuffer(x, _U) for x in asked["hashes"]])
         counts = np.concatenate([np.frombuffer(x, np.uint16) for x in asked["counts"]])
-        _, which = np.unique(pairs, return_inverse=True)
+        _, which = np.unique(hashes, return_inverse=True)
         often = np.bincount(which, counts)[which] >= min_count
-        ends = np.cumsum([len(x) // 8 for x in asked["pairs"]])
-        return pd.DataFrame({"block": asked["block"], "shard": asked["shard"], "often": [np.packbits(x).tobytes() for x in np.split(often, ends[:-1])]})
+        ends = np.cumsum([len(x) // 8 for x in asked["hashes"]])
+        return pd.DataFrame({"block": asked["block"], "part": size * shards + asked["shard"],
+                             "bits": [np.packbits(x).tobytes() for x in np.split(often, ends[:-1])]})
 
-    asked = blocks.mapInPandas(ask, "block long, shard int, pairs binary, counts binary")
-    return asked.groupBy("shard").applyInPandas(answer, "block long, shard int, often binary")
+    asked = blocks.mapInPandas(ask, "block long, shard int, hashes binary, counts binary")
+    return asked.groupBy("shard").applyInPandas(answer, "block long, part int, bits binary")
 
 
 def _windows(lang: str, words: bytes, names: bytes, often: dict[int, bytes], shards: int) -> pd.DataFrame:
     """A block's distinct windows with their counts."""
-    ids, pairs, _, opens = _pairs(lang, words, names)
-    at = _shard_starts(pairs, shards)
-    good = np.zeros(len(pairs) + 1, bool)  # the last stands for "no pair"
-    for k, bits in often.items():
-        good[at[k]:at[k + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=at[k + 1] - at[k])
-    goes_on = np.r_[good[opens], np.zeros(MAX_WORDS, bool)]
-    ids = np.r_[ids, np.zeros(MAX_WORDS, np.int32)]
+    ids, reach, longest, *_ = _reach(lang, words, names, often, shards, MAX_WORDS)
+    reach[longest] = MAX_WORDS
     start = np.flatnonzero(ids)
-    columns, alive = [ids[start]], np.ones(len(start), bool)
-    for k in range(1, MAX_WORDS):  # the word that leads by k
-        alive = alive & goes_on[start + k - 1]
-        columns.append(np.where(alive, ids[start + k], 0))
-    windows = pd.DataFrame(dict(enumerate(columns))).groupby(list(range(MAX_WORDS)), sort=False).size().reset_index(name="n")
+    ahead = np.r_[ids, np.zeros(MAX_WORDS, np.int32)]
+    # A column for each word that leads by k; 0 pads.
+    leads = {k: np.where(reach[start] > k, ahead[start + k], 0) for k in range(MAX_WORDS)}
+    windows = pd.DataFrame(leads).groupby(list(leads), sort=False).size().reset_index(name="n")
     text = np.array([None, *[x.decode() for x in names.split(b" ")[1:]]], object)
-    return pd.DataFrame({"lang": lang} | {f"w{k + 1}": text[windows[k]] for k in range(MAX_WORDS)} | {"n": windows["n"]})
+    return pd.DataFrame({"lang": lang} | {f"w{k + 1}": text[windows[k]] for k in leads} | {"n": windows["n"]})
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -130,9 +149,12 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """
     blocks = stored(word_blocks(docs), "word-blocks")
     n_words = blocks.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    shards = 1 + n_words // 4 // SHARD_PAIRS
-    often = (frequent_pairs(blocks, shards, min_count).groupBy("block")
-             .agg(F.map_from_entries(F.collect_list(F.struct("shard", "often"))).alias("often")))
+    shards = 1 + n_words // 4 // SHARD_PHRASES
+    known, marked = None, blocks.withColumn("often", F.lit(None).cast("map<int, binary>"))
+    for size in range(2, MAX_WORDS):
+        found = stored(frequent_phrases(marked, size, shards, min_count), "frequent-phrases")
+        known = found if known is None else known.unionByName(found)
+        marked = blocks.join(known.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("part", "bits"))).alias("often")), "block", "left")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -140,7 +162,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
                 yield _windows(lang, words, names, dict(marks or {}), shards)
 
     lead = [f"w{k + 1}" for k in range(MAX_WORDS)]
-    windows = blocks.join(often, "block", "left").mapInPandas(cut, f"lang string, {', '.join(f'{w} string' for w in lead)}, n long")
+    windows = marked.mapInPandas(cut, f"lang string, {', '.join(f'{w} string' for w in lead)}, n long")
     # grouping_id has a bit for every column that is summed over.
     length = MAX_WORDS - F.bit_count(F.grouping_id())
     rolled = windows.rollup("lang", *lead).agg(F.sum("n").alias("n"), length.alias("length"))

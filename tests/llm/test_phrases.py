@@ -36,7 +36,7 @@ def expected(texts, langs, min_count, per_language):
 @pytest.mark.parametrize("per_language,block", [(2000, 8_000_000), (7, 500)])
 def test_collocations(documents, monkeypatch, per_language, block):
     monkeypatch.setattr(phrases, "BLOCK_BYTES", block)
-    monkeypatch.setattr(phrases, "SHARD_PAIRS", block)
+    monkeypatch.setattr(phrases, "SHARD_PHRASES", block)
     rng = random.Random(2)
     bits = ["new york city", "New\tYork", "as well as", "the", "a", "of the", "état d'âme", "x.y", "ha ha ha ha", "\x00 \x1c", "und so weiter", "rare%d"]
     texts = [None, "", " \t ", "...", "word", "very " * 9000]
