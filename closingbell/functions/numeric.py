@@ -23,8 +23,11 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def to_price(c: Column | str) -> Column:
-    """A feed double as a stored price: NaN to null, rounded half up to 4 places."""
-    return nan_to_null(c).cast(PRICE)
+    """A feed double as a stored price, rounded half up to 4 places.
+
+    NaN and numbers too large for the column (100 million and more, infinity) become null.
+    """
+    return nan_to_null(c).try_cast(PRICE)
 
 
 def round_half_up(c: Column | str, scale: int) -> Column:

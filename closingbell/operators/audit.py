@@ -44,17 +44,20 @@ def quarantine_review(errors: DataFrame, facts: DataFrame, stocks: DataFrame, ca
     ``loaded``: the warehouse has its price by now. ``repairable``: a valid bar has landed and the dimensions know
     the stock and the date, so a load would bring it in. ``open``: neither.
 
-    Errors, facts and bars meet in one aggregate, not in joins: repeated rows of a busy ticker collapse before
+    Facts and bars are cut to the quarantined tickers and dates where they are read, after a size check by broadcast.
+    Errors, facts and bars then meet in one aggregate, not in joins: repeated rows of a busy ticker collapse before
     the shuffle.
     """
     key = ["ticker", "trade_date"]
     small = fits(stocks)
+    asked = errors.select(*key).distinct()
+    asked = per_stock(asked, fits(asked))
     days = calendar.select("date_id", F.col("full_date").alias("trade_date"))
     nothing = {"error_type": F.lit(None).cast("string"), "logged_at": F.lit(None).cast("timestamp_ntz")}
     logged = errors.select(*key, "error_type", "logged_at", F.lit("error").alias("seen"))
     stored = (facts.select("stock_id", "date_id").join(per_stock(stocks.select("stock_id", "ticker"), small), "stock_id")
-              .join(F.broadcast(days), "date_id").select(*key).withColumns(nothing).withColumn("seen", F.lit("fact")))
-    valid, _ = validate_split(bars)
+              .join(F.broadcast(days), "date_id").join(asked, key, "left_semi").select(*key).withColumns(nothing).withColumn("seen", F.lit("fact")))
+    valid, _ = validate_split(bars.join(asked, key, "left_semi"))
     landed = (valid.join(per_stock(stocks.select("ticker"), small), "ticker", "left_semi")
               .join(F.broadcast(days), "trade_date", "left_semi").select(*key).withColumns(nothing).withColumn("seen", F.lit("bar")))
     seen = F.col("seen")

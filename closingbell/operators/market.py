@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from closingbell.functions.dates import as_date, window_start
 from closingbell.operators.facts import dated_facts, star_join
 from closingbell.operators.joins import fits, only_listed, per_stock
+from closingbell.schemas import PRICE
 
 DAYS_30 = 30
 DAYS_52W = 365
@@ -166,6 +167,29 @@ def rank_movers(movers: DataFrame, limit: int = 10, ascending: bool = False) ->
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def stock_figures(dated: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Per stock id of dated facts: newest ``quote``, 52-week range, 30-day mean volume and 30-day return."""
+    in30 = F.col("full_date") >= F.lit(window_start(as_of, DAYS_30))
+    in365 = F.col("full_date") >= F.lit(window_start(as_of, DAYS_52W))
+    row30 = F.when(in30, F.struct("full_date", "price_id", "close"))
+    return dated.groupBy("stock_id").agg(
+        F.max(F.struct("full_date", "price_id", "close", "vwap", "volume")).alias("quote"),
+        F.max(F.when(in365, F.col("high"))).alias("high_52w"),
+        F.min(F.when(in365, F.col("low"))).alias("low_52w"),
+        F.round(F.avg(F.when(in30, F.col("volume"))), 0).cast("long").alias("avg_vol_30d"),
+        _ret_pct(F.max(row30)["close"], F.min(row30)["close"]).alias("return_30d_pct"))
+
+
+def snapshot_of(stocks: DataFrame, figures: DataFrame) -> DataFrame:
+    """One row per stock with its figures, nulls where it has none."""
+    return (stocks.select("stock_id", "ticker", "company_name", "sector")
+            .join(figures, "stock_id", "left")
+            .select("ticker", "company_name", "sector",
+                    F.col("quote.full_date").alias("latest_date"), F.col("quote.close").alias("latest_close"),
+                    F.col("quote.vwap").alias("latest_vwap"), F.col("quote.volume").alias("latest_volume"),
+                    "high_52w", "low_52w", "avg_vol_30d", "return_30d_pct"))
+
+
 def stock_snapshot(facts: DataFrame, stocks: DataFrame, calendar: DataFrame,
                    as_of: dt.date | str, small_stocks: bool | None = None) -> DataFrame:
     """One row per stock: latest quote, 52-week range, 30-day volume and return.
@@ -176,28 +200,26 @@ def stock_snapshot(facts: DataFrame, stocks: DataFrame, calendar: DataFrame,
     to listed stocks, so the aggregate has at most one row per stock and is
     broadcast into the dimension after the size check.
     """
-    end = as_date(as_of)
-    s30, s365 = window_start(end, DAYS_30), window_start(end, DAYS_52W)
     small = fits(stocks) if small_stocks is None else small_stocks
-    d = dated_facts(only_listed(facts, stocks, small), calendar, None, end)
-    in30 = F.col("full_date") >= F.lit(s30)
-    in365 = F.col("full_date") >= F.lit(s365)
-    row30 = F.when(in30, F.struct("full_date", "price_id", "close"))
-    agg = d.groupBy("stock_id").agg(
-        F.max(F.struct("full_date", "price_id", "close", "vwap", "volume")).alias("q"),
-        F.max(F.when(in365, F.col("high"))).alias("high_52w"),
-        F.min(F.when(in365, F.col("low"))).alias("low_52w"),
-        F.round(F.avg(F.when(in30, F.col("volume"))), 0).cast("long").alias("avg_vol_30d"),
-        F.min(row30).alias("first30"),
-        F.max(row30).alias("last30"),
-    )
-    return (stocks.select("stock_id", "ticker", "company_name", "sector")
-            .join(per_stock(agg, small), "stock_id", "left")
-            .select("ticker", "company_name", "sector",
-                    F.col("q.full_date").alias("latest_date"), F.col("q.close").alias("latest_close"),
-                    F.col("q.vwap").alias("latest_vwap"), F.col("q.volume").alias("latest_volume"),
-                    "high_52w", "low_52w", "avg_vol_30d",
-                    _ret_pct(F.col("last30.close"), F.col("first30.close")).alias("return_30d_pct")))
+    dated = dated_facts(only_listed(facts, stocks, small), calendar, None, as_of)
+    return snapshot_of(stocks, per_stock(stock_figures(dated, as_of), small))
+
+
+def renewed_figures(recent: DataFrame, late: DataFrame, calendar: DataFrame, known: DataFrame,
+                    since: dt.date, as_of: dt.date | str) -> DataFrame:
+    """The figures as of a later date, without the history that ``known`` figures sum up.
+
+    ``recent`` holds all facts from ``since`` on, which is no later than the 52-week window's start and the known
+    figures' own date; ``late`` holds the facts of any age that were stored after them.
+    """
+    columns = ["stock_id", "full_date", "price_id", "high", "low", "close", "vwap", "volume"]
+    before = since - dt.timedelta(days=1)
+    no_range = {c: F.lit(None).cast(PRICE) for c in ("high", "low")}
+    quotes = known.select("stock_id", "quote.*").filter(F.col("full_date") < F.lit(since)).withColumns(no_range)
+    rows = (dated_facts(recent, calendar, since, as_of).select(*columns)
+            .unionByName(dated_facts(late, calendar, None, before).select(*columns))
+            .unionByName(quotes.select(*columns)))
+    return stock_figures(rows, as_of)
 
 
 def snapshot_leaders(snapshot: DataFrame, limit: int = 5) -> DataFrame:
@@ -216,9 +238,14 @@ def requested_tickers(symbols: DataFrame, column: str = "symbol", upper: bool =
     return symbols.select(c.alias("ticker")).where(F.col("ticker").isNotNull()).distinct()
 
 
-def quote_lookup(snapshot: DataFrame, requests: DataFrame) -> DataFrame:
-    """Snapshot rows of the requested tickers, without the 30-day volume."""
-    return snapshot.join(requests.select("ticker"), "ticker", "left_semi").drop("avg_vol_30d")
+def quote_lookup(facts: DataFrame, stocks: DataFrame, calendar: DataFrame, requests: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Snapshot rows of the requested tickers, without the 30-day volume.
+
+    The stock dimension is cut to the requests first, and the facts to those stocks, so only their rows are
+    shuffled and aggregated.
+    """
+    asked = stocks.join(requests.select("ticker"), "ticker", "left_semi")
+    return stock_snapshot(facts, asked, calendar, as_of).drop("avg_vol_30d")
 
 
 def ticker_existence(requests: DataFrame, stocks: DataFrame, strict: bool = False) -> DataFrame:

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from closingbell import schemas
 from closingbell.sources.warehouse import Warehouse
 
-LEDGER_COLUMNS = [f.name for f in schemas.PIPELINE_RUNS.fields if f.name != "recorded_at"]
+ID_MARKS = {"fact_prices": ("fact_version", "last_price_id"), "error_log": ("error_version", "last_error_id")}
+_NOTES = {"recorded_at", *[c for pair in ID_MARKS.values() for c in pair]}
+LEDGER_COLUMNS = [f.name for f in schemas.PIPELINE_RUNS.fields if f.name not in _NOTES]
 _STATE = [c for c in LEDGER_COLUMNS if c not in ("run_id", "run_timestamp")]
 
 
@@ -39,6 +41,13 @@ def next_run_id(wh: Warehouse) -> int:
     return int(top or 0) + 1
 
 
+def id_marks(wh: Warehouse) -> dict[str, tuple[int, int]]:
+    """Per table the last version that a run has noted and the largest row id up to it; tables without a note are missing."""
+    notes = wh.table("pipeline_runs").agg(*[F.max(F.when(F.col(top).isNotNull(), F.struct(version, top))).alias(name)
+                                            for name, (version, top) in ID_MARKS.items()]).first()
+    return {name: tuple(notes[name]) for name in ID_MARKS if notes[name]}
+
+
 def _event(wh: Warehouse, row: dict) -> DataFrame:
     values = {c: row.get(c) for c in schemas.PIPELINE_RUNS.fieldNames()}
     return wh.spark.createDataFrame([tuple(values.values())], schemas.PIPELINE_RUNS)
@@ -52,11 +61,12 @@ def open_run(wh: Warehouse, run_id: int, started: dt.datetime) -> None:
 
 def close_run(wh: Warehouse, run_id: int, started: dt.datetime, finished: dt.datetime, *,
               tickers_fetched: int, rows_fetched: int, rows_inserted: int, rows_rejected: int,
-              duration_seconds: float, status: str, error_message: str | None = None) -> None:
-    """Appends the final event of a run with its counters and status."""
+              duration_seconds: float, status: str, error_message: str | None = None,
+              marks: dict[str, tuple[int, int]] | None = None) -> None:
+    """Appends the final event of a run with its counters, its status and the row ids used so far."""
     wh.append("pipeline_runs", _event(wh, {
         "run_id": run_id, "run_timestamp": started, "tickers_fetched": tickers_fetched,
         "rows_fetched": rows_fetched, "rows_inserted": rows_inserted, "rows_rejected": rows_rejected,
         "duration_seconds": duration_seconds, "status": status, "error_message": error_message,
         "recorded_at": max(finished, started + dt.timedelta(microseconds=1)),
-    }))
+    } | {c: v for name, mark in (marks or {}).items() for c, v in zip(ID_MARKS[name], mark)}))

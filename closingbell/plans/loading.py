@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell import schemas
-from closingbell.functions.dates import as_date, as_timestamp, date_key, wall_clock
+from closingbell.functions.dates import as_date, as_timestamp, date_key, wall_clock, window_start
 from closingbell.operators import dimensions, facts as factops, joins, market, quality, validation
 from closingbell.plans.common import now_or, today_or, writable
-from closingbell.plans.ledger import close_run, next_run_id, open_run
+from closingbell.plans.ledger import close_run, id_marks, next_run_id, open_run
 from closingbell.sources import feed as feedsrc
 from closingbell.sources.tables import feed as read_feed
 from closingbell.sources.tables import watchlist as read_watchlist
-from closingbell.sources.warehouse import Warehouse
+from closingbell.sources.warehouse import ROW_IDS, Warehouse, month_of, months_between
 
 log = logging.getLogger(__name__)
 
@@ -34,31 +34,35 @@ RESULT_SCHEMA = ("run_id bigint, status string, rows_fetched bigint, rows_insert
 MAX_BACKFILL_DAYS = 3650
 DEFAULT_BACKFILL_DAYS = 90
 FACT_ORDER = ["date_id", "stock_id"]
-# A table with more appended versions than this is merged into one by the nightly upkeep.
+# Months (or a ledger) spread over more appended versions than this are merged by the nightly upkeep.
 MAX_DELTAS = 30
 
 
-def _top(df: DataFrame, column: str) -> int:
-    return int(df.agg(F.max(column)).first()[0] or 0)
+def _ids_to_check(wh: Warehouse, name: str, marks: dict) -> DataFrame:
+    """Row ids that the ledger's notes do not cover yet: those of later versions, or all if there is no note."""
+    rows = wh.rows_since(name, marks[name][0]) if name in marks else wh.table(name)
+    return rows.select(F.lit(name).alias("k"), F.col(ROW_IDS[name]).alias("v"))
+
+
+def last_row_id(wh: Warehouse, name: str) -> int:
+    """The largest id in use in a table of numbered rows."""
+    marks = id_marks(wh)
+    top = _ids_to_check(wh, name, marks).agg(F.max("v")).first()[0]
+    return max(top or 0, marks.get(name, (0, 0))[1])
 
 
 def warehouse_marks(wh: Warehouse) -> dict:
-    """Largest error and price ids and the stock count, in one job.
+    """Largest error and price ids and the stock count.
 
-    Each table contributes one pruned column to a single union aggregate.
+    The ledger notes the ids after every run, so only versions written since, by loads outside a run, are read.
     """
-    parts = [
-        wh.table("error_log").select(F.lit("error").alias("k"), F.col("error_id").alias("v")),
-        wh.table("fact_prices").select(F.lit("price").alias("k"), F.col("price_id").alias("v")),
-        wh.table("dim_stock").select(F.lit("stock").alias("k"), F.col("stock_id").alias("v")),
-    ]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
+    marks = id_marks(wh)
+    union = wh.table("dim_stock").select(F.lit("stock").alias("k"), F.col("stock_id").alias("v"))
+    for name in ROW_IDS:
+        union = union.unionByName(_ids_to_check(wh, name, marks))
     got = {r["k"]: r for r in union.groupBy("k").agg(F.max("v").alias("top"), F.count(F.lit(1)).alias("n")).collect()}
-    top = lambda k: int(got[k]["top"] or 0) if k in got else 0
-    return {"error": top("error"), "price": top("price"),
-            "stocks": int(got["stock"]["n"]) if "stock" in got else 0}
+    top = lambda name: max((got[name]["top"] or 0) if name in got else 0, marks.get(name, (0, 0))[1])
+    return {"error": top("error_log"), "price": top("fact_prices"), "stocks": int(got["stock"]["n"]) if "stock" in got else 0}
 
 
 def append_errors(wh: Warehouse, records: DataFrame, logged_at: dt.datetime, base: int | None = None) -> int:
@@ -68,20 +72,20 @@ def append_errors(wh: Warehouse, records: DataFrame, logged_at: dt.datetime, bas
     Nothing is de-duplicated against earlier runs: a bar rejected again is
     logged again.
     """
-    base = _top(wh.table("error_log"), "error_id") if base is None else base
+    base = last_row_id(wh, "error_log") if base is None else base
     rows = records.select((F.lit(base) + 1 + F.monotonically_increasing_id()).alias("error_id"), "*",
                           wall_clock(logged_at).alias("logged_at"))
     return wh.append("error_log", rows)
 
 
-def drop_run_errors(wh: Warehouse, run_id: int) -> int:
-    """Removes the quarantine rows of one run (used when a stream replays a batch)."""
-    errors = wh.table("error_log")
-    mine = errors.filter(F.col("pipeline_run_id") == run_id)
-    if not mine.limit(1).count():
-        return 0
-    gone = mine.count()
-    wh.replace("error_log", errors.filter(~F.coalesce(F.col("pipeline_run_id") == run_id, F.lit(False))))
+def drop_run_errors(wh: Warehouse, run_id: int, logged_at: dt.datetime) -> int:
+    """Removes the quarantine rows that a run logged at the given time (used when a stream replays a batch)."""
+    month = months_between(logged_at, logged_at)
+    errors = wh.table("error_log", month)
+    mine = F.coalesce(F.col("pipeline_run_id") == run_id, F.lit(False))
+    gone = errors.filter(mine).count()
+    if gone:
+        wh.replace_months("error_log", errors.filter(~mine), month)
     return gone
 
 
@@ -91,25 +95,46 @@ def load_facts(wh: Warehouse, clean: DataFrame, loaded_at: dt.datetime, first_da
     fact table lacks and returns how many rows were inserted.
 
     ``first_day``/``last_day`` are date keys that bound the trade dates of
-    ``clean``; they limit the fact keys read for the anti join. Each file written
+    ``clean``; only the months between them are read for the anti join. Each file written
     covers a narrow range of dates, so date-window scans skip the others.
     """
     resolved = dimensions.resolve_keys(clean, wh.table("dim_stock"), wh.table("dim_date"), small_stocks)
     projected = factops.fact_projection(resolved, keep_lineage=True)
-    existing = wh.table("fact_prices")
+    existing = wh.table("fact_prices", months_between(first_day, last_day) if first_day and last_day else None)
     rows = factops.new_fact_rows(projected, existing, first_day, last_day).repartitionByRange(*FACT_ORDER)
-    base = _top(existing, "price_id") if base is None else base
+    base = last_row_id(wh, "fact_prices") if base is None else base
     return wh.append("fact_prices", factops.with_fact_ids(rows, base, loaded_at), sort_by=FACT_ORDER)
 
 
-def refresh_snapshot(wh: Warehouse, as_of: dt.date | str, small_stocks: bool | None = None) -> int:
-    """Recomputes the stock snapshot and stores it as a new full version.
+def _current_figures(wh: Warehouse, day: dt.date) -> DataFrame:
+    """Every stock's figures as of a date, from the stored ones and what they do not cover where that is possible.
 
-    Readers keep the old version until the new one is committed.
+    All history is read if there are none, if they are of a later date, or if the calendar or the whole fact table
+    was replaced since.
+    """
+    calendar, known = wh.table("dim_date"), wh.table("stock_figures")
+    stored_day = None
+    if wh.exists("stock_figures"):
+        stored_day, fact_version, calendar_version = known.agg(F.max("as_of"), F.max("fact_version"), F.max("calendar_version")).first()
+    if stored_day is None or stored_day > day or wh.last_version("dim_date") != calendar_version or any(
+            v.kind == "full" and v.number > fact_version for v in wh.current("fact_prices")):
+        return market.stock_figures(factops.dated_facts(wh.table("fact_prices"), calendar, None, day), day)
+    since = min(stored_day, window_start(day, market.DAYS_52W))
+    recent = wh.table("fact_prices", months_between(since, day))
+    return market.renewed_figures(recent, wh.rows_since("fact_prices", fact_version), calendar, known, since, day)
+
+
+def refresh_snapshot(wh: Warehouse, as_of: dt.date | str) -> int:
+    """Brings the stock snapshot up to a date and stores it as a new full version.
+
+    Readers keep the old version until the new one is committed. What is known of each stock is stored beside it,
+    so the next refresh reads the last 365 days and newly stored facts only.
     """
-    snap = market.stock_snapshot(wh.table("fact_prices"), wh.table("dim_stock"), wh.table("dim_date"), as_of,
-                                 small_stocks)
-    return wh.replace("stock_snapshot", snap)
+    day = as_date(as_of)
+    covers = {"as_of": F.lit(day), "fact_version": F.lit(wh.last_version("fact_prices")),
+              "calendar_version": F.lit(wh.last_version("dim_date"))}
+    wh.replace("stock_figures", _current_figures(wh, day).withColumns(covers))
+    return wh.replace("stock_snapshot", market.snapshot_of(wh.table("dim_stock"), wh.table("stock_figures")))
 
 
 def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int | None = 7,
@@ -133,7 +158,7 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
     open_run(wh, run_id, started)
     tickers = fetched = rejected = inserted = 0
     snapshot_rows = None
-    status, message = "SUCCESS", None
+    status, message, used = "SUCCESS", None, None
     try:
         marks = warehouse_marks(wh)
         small = marks["stocks"] <= joins.BROADCAST_MAX_ROWS
@@ -154,16 +179,18 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
                                   F.min(date_key("trade_date")).alias("first_day"),
                                   F.max(date_key("trade_date")).alias("last_day"))
         if replay:
-            drop_run_errors(wh, run_id)
+            drop_run_errors(wh, run_id, started)
         bad = observed.filter(F.col("error_type").isNotNull())
         append_errors(wh, validation.error_records(bad, run_id), started, None if replay else marks["error"])
         fetched, rejected = int(counts.get["fetched"]), int(counts.get["rejected"])
         clean = tagged.filter(F.col("error_type").isNull()).drop("error_type")
         inserted = load_facts(wh, clean, started, counts.get["first_day"], counts.get["last_day"], marks["price"], small)
+        used = {name: (wh.last_ids[name][0], max(wh.last_ids[name][1] or 0, marks[k]))
+                for name, k in (("fact_prices", "price"), ("error_log", "error"))}
         if replay:  # the first attempt may have stored its facts before it stopped
             inserted = wh.table("fact_prices").filter(F.col("created_at") == wall_clock(started)).count()
         try:
-            snapshot_rows = refresh_snapshot(wh, day, small)
+            snapshot_rows = refresh_snapshot(wh, day)
         except Exception as exc:
             log.warning("snapshot refresh skipped: %s", exc)
         status = "PARTIAL" if rejected else "SUCCESS"
@@ -174,7 +201,7 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
     duration = round(time.monotonic() - clock, 2)
     close_run(wh, run_id, started, started + dt.timedelta(seconds=duration), tickers_fetched=tickers,
               rows_fetched=fetched, rows_inserted=inserted, rows_rejected=rejected,
-              duration_seconds=duration, status=status, error_message=message)
+              duration_seconds=duration, status=status, error_message=message, marks=used)
     return {"run_id": run_id, "status": status, "rows_fetched": fetched, "rows_inserted": inserted,
             "rows_rejected": rejected, "duration_seconds": duration, "snapshot_rows": snapshot_rows}
 
@@ -269,17 +296,19 @@ def quarantine_sink(spark: SparkSession, tables_dir: str, run_id: int, logged_at
 def purge_errors(wh: Warehouse, now: dt.datetime, retention_days: int = 90) -> tuple[int, int]:
     """Deletes quarantine rows logged strictly before ``now - retention_days``.
 
-    Rows with no ``logged_at`` stay. Returns (purged, kept); the table is
-    rewritten only when something is purged.
+    Rows with no ``logged_at`` stay. Returns (purged, kept). Months that lie wholly before the cutoff are
+    counted and dropped; only the month of the cutoff is rewritten, and only if some of its rows go.
     """
     cutoff = as_timestamp(now) - dt.timedelta(days=retention_days)
-    errors = wh.table("error_log")
-    old = F.coalesce(F.col("logged_at") < wall_clock(cutoff), F.lit(False))
-    counts = errors.agg(F.count(F.lit(1)), F.count_if(old)).first()
-    total, purged = int(counts[0]), int(counts[1])
-    if purged:
-        wh.replace("error_log", errors.filter(~old))
-    return purged, total - purged
+    last = months_between(cutoff, cutoff)
+    past = [m for m in wh.months("error_log") if m < last[0]]
+    purged = wh.table("error_log", past).count() if past else 0
+    errors = wh.table("error_log", last)
+    old = F.col("logged_at") < wall_clock(cutoff)
+    split = errors.filter(old).count()
+    if purged or split:
+        wh.replace_months("error_log", errors.filter(~old) if split else errors.limit(0), past + last if split else past)
+    return purged + split, wh.table("error_log").count()
 
 
 def error_retention(spark: SparkSession, tables_dir: str, now=None, retention_days: int = 90,
@@ -297,18 +326,22 @@ def snapshot_refresh(spark: SparkSession, tables_dir: str, as_of=None,
     return spark.createDataFrame([(refresh_snapshot(wh, today_or(as_of)),)], "rows_written bigint")
 
 
-def merge_versions(wh: Warehouse, max_deltas: int = MAX_DELTAS) -> list[str]:
-    """Rewrites each table that has more than ``max_deltas`` appended versions as one; returns their names.
+def merge_versions(wh: Warehouse, max_deltas: int = MAX_DELTAS) -> dict[str, list]:
+    """Merges what is spread over more than ``max_deltas`` appended versions; returns the months merged per table.
 
-    The threshold spreads the cost of a rewrite over that many appends. Facts are ordered by date anew.
+    Facts and quarantined rows are merged by month, so the files of other months stay as they are; the small run
+    ledger is merged whole. The threshold spreads the cost of a rewrite over that many appends.
     """
-    merged = []
-    for name in ("fact_prices", "error_log", "pipeline_runs"):
-        if wh.delta_count(name) > max_deltas:
-            rows = wh.table(name)
-            order = FACT_ORDER if name == "fact_prices" else None
-            wh.replace(name, rows.repartitionByRange(*order) if order else rows, sort_by=order)
-            merged.append(name)
+    merged = {}
+    for name, order in (("fact_prices", FACT_ORDER), ("error_log", None)):
+        months = wh.crowded_months(name, max_deltas)
+        if months:
+            rows = wh.table(name, months)
+            wh.replace_months(name, rows.repartitionByRange(*(order or [month_of(name)])), months, sort_by=order)
+            merged[name] = months
+    if wh.delta_count("pipeline_runs") > max_deltas:
+        wh.replace("pipeline_runs", wh.table("pipeline_runs"))
+        merged["pipeline_runs"] = []
     return merged
 
 

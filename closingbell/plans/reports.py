@@ -205,7 +205,7 @@ def trailing_window(spark: SparkSession, tables_dir: str, as_of=None, days: int
 def quote_lookup(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Snapshot rows for the watchlist's symbols, upper-cased."""
     requests = market.requested_tickers(read_watchlist(spark, tables_dir))
-    return market.quote_lookup(stock_snapshot(spark, tables_dir, as_of), requests)
+    return market.quote_lookup(*_dims(spark, tables_dir), requests, today_or(as_of))
 
 
 def ticker_existence(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:

@@ -31,8 +31,8 @@ RETURNS TABLE (price_id BIGINT, ticker STRING, trade_date DATE, open DECIMAL(12,
                low DECIMAL(12,4), close DECIMAL(12,4), vwap DECIMAL(12,4), volume BIGINT, ma_7d DOUBLE, ma_30d DOUBLE)
 RETURN
   SELECT price_id, ticker, trade_date, open, high, low, close, vwap, volume,
-         double(round(avg(close) OVER (by_day ROWS 6 PRECEDING), 2)),
-         double(round(avg(close) OVER (by_day ROWS 29 PRECEDING), 2))
+         double(round(avg(close) OVER (PARTITION BY ticker ORDER BY trade_date, price_id ROWS 6 PRECEDING), 2)),
+         double(round(avg(close) OVER (PARTITION BY ticker ORDER BY trade_date, price_id ROWS 29 PRECEDING), 2))
   FROM stock_days
   WHERE ticker = symbol AND trade_date BETWEEN first_day AND last_day
     AND date_id BETWEEN bigint(date_format(first_day, 'yyyyMMdd')) AND bigint(date_format(last_day, 'yyyyMMdd'))
@@ -40,7 +40,7 @@ RETURN
   SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
   FROM (SELECT count(*) AS listed FROM dim_stock WHERE ticker = symbol)
   WHERE if(listed = 0, raise_error('unknown ticker: ' || symbol), false)
-""".replace("by_day", "PARTITION BY ticker ORDER BY trade_date, price_id")
+"""
 
 ALL_TICKERS_REPORT = "SELECT r.* FROM dim_stock s, LATERAL price_report(s.ticker, :first_day, :last_day) r"
 

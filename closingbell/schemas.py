@@ -98,7 +98,8 @@ ERROR_LOG = T.StructType([
 ])
 
 # The run ledger is stored as events: a RUNNING event when a run opens and a
-# final event when it closes. ``recorded_at`` orders the events of one run.
+# final event when it closes. ``recorded_at`` orders the events of one run. A final
+# event also notes the largest row ids so far and the table versions they cover.
 PIPELINE_RUNS = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("run_timestamp", T.TimestampNTZType()),
@@ -110,6 +111,10 @@ PIPELINE_RUNS = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("error_message", T.StringType()),
     T.StructField("recorded_at", T.TimestampNTZType()),
+    T.StructField("fact_version", T.IntegerType()),
+    T.StructField("last_price_id", T.LongType()),
+    T.StructField("error_version", T.IntegerType()),
+    T.StructField("last_error_id", T.LongType()),
 ])
 
 STOCK_SNAPSHOT = T.StructType([
@@ -126,6 +131,26 @@ STOCK_SNAPSHOT = T.StructType([
     T.StructField("return_30d_pct", T.DoubleType()),
 ])
 
+# What the snapshot says of each stock id, kept to refresh it without reading all history: its newest quote and
+# its window figures as of a date, and the versions of facts and calendar that they cover.
+STOCK_FIGURES = T.StructType([
+    T.StructField("stock_id", T.LongType()),
+    T.StructField("quote", T.StructType([
+        T.StructField("full_date", T.DateType()),
+        T.StructField("price_id", T.LongType()),
+        T.StructField("close", PRICE),
+        T.StructField("vwap", PRICE),
+        T.StructField("volume", T.LongType()),
+    ])),
+    T.StructField("high_52w", PRICE),
+    T.StructField("low_52w", PRICE),
+    T.StructField("avg_vol_30d", T.LongType()),
+    T.StructField("return_30d_pct", T.DoubleType()),
+    T.StructField("as_of", T.DateType()),
+    T.StructField("fact_version", T.IntegerType()),
+    T.StructField("calendar_version", T.IntegerType()),
+])
+
 CHECK_RESULT = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -140,4 +165,5 @@ WAREHOUSE_TABLES = {
     "error_log": ERROR_LOG,
     "pipeline_runs": PIPELINE_RUNS,
     "stock_snapshot": STOCK_SNAPSHOT,
+    "stock_figures": STOCK_FIGURES,
 }

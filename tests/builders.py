@@ -9,8 +9,10 @@ import datetime as dt
 import decimal
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from closingbell import schemas
+from closingbell.plans.ledger import LEDGER_COLUMNS
 from closingbell.sources.tables import EXPORT_SCHEMAS
 
 D = dt.date
@@ -56,9 +58,8 @@ def write_export(spark: SparkSession, folder: str, feed=None, stocks=None, facts
     tables = {"stock_master": stocks, "price_facts": facts, "error_log": errors, "watchlist": watchlist}
     for name, rows in tables.items():
         spark.createDataFrame(rows or [], EXPORT_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
-    ledger = schemas.PIPELINE_RUNS
-    spark.createDataFrame([r + (None,) for r in (runs or [])], ledger).drop("recorded_at") \
-        .write.parquet(f"{folder}/run_ledger.parquet")
+    ledger = StructType([f for f in schemas.PIPELINE_RUNS.fields if f.name in LEDGER_COLUMNS])
+    spark.createDataFrame(runs or [], ledger).write.parquet(f"{folder}/run_ledger.parquet")
     if calendar is not None:
         calendar_rows(spark, *calendar).write.parquet(f"{folder}/trade_calendar.parquet")
     return folder

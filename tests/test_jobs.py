@@ -346,7 +346,8 @@ def test_upkeep_merges_many_versions_into_one(spark, scratch):
     names = ["fact_prices", "error_log", "pipeline_runs"]
     before = {n: sorted(map(str, wh.table(n).collect())) for n in names}
     loading.maintenance_run(spark, folder, TODAY, T(2026, 1, 20), 90, wh.root, max_deltas=3)
-    assert [len(wh.current(n)) for n in names] == [3, 3, 1]  # a run adds two events to the ledger
+    assert [wh.versions(n)[-1].kind for n in names] == ["delta", "delta", "full"]  # a run adds two events to the ledger
     loading.maintenance_run(spark, folder, TODAY, T(2026, 1, 20), 90, wh.root, max_deltas=2)
-    assert [len(wh.current(n)) for n in names] == [1, 1, 1]
+    assert [wh.versions(n)[-1].kind for n in names] == ["months", "months", "full"]
+    assert not any(wh.crowded_months(n, 1) for n in names[:2])
     assert {n: sorted(map(str, wh.table(n).collect())) for n in names} == before

@@ -74,3 +74,11 @@ def test_health_report_scans_facts_once(spark, sf001):
     text = plan(reports.quality_report(spark, sf001, AS_OF))
     scans = [line for line in text.splitlines() if line.strip().startswith("Location") and "price_facts" in line]
     assert len(scans) == 1
+
+
+def test_requests_cut_the_facts_before_the_aggregate(spark, sf001):
+    """The plan is printed from the top down, so what stands lower runs first."""
+    text = plan(reports.quote_lookup(spark, sf001, AS_OF), "simple")
+    aggregate, facts = text.index("HashAggregate(keys=[stock_id"), text.index("price_facts.parquet")
+    assert any("LeftSemi" in line and "stock_id" in line for line in text[aggregate:facts].splitlines())
+    assert "watchlist.parquet" in text[aggregate:]

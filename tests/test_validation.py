@@ -76,6 +76,13 @@ def test_error_records_quote_the_offending_values(spark):
         "prev_close": None, "vwap": None, "volume": 1000}
 
 
+def test_small_numbers_are_written_out(spark):
+    rows = [feed_row(close=-0.0005), feed_row(close=0.5, high=0.000123, low=2e-7), feed_row(close=-1.5e-12), feed_row(close=-0.001)]
+    _, rejected = v.validate_split(bars(spark, rows))
+    assert sorted(r["error_detail"] for r in v.error_records(rejected, 1).collect()) == [
+        "Close price is -0.0000000000015", "Close price is -0.0005", "Close price is -0.001", "High (0.000123) < Low (0.0000002)"]
+
+
 def test_nan_is_written_as_null_in_payload(spark):
     _, rejected = v.validate_split(bars(spark, [feed_row(close=NAN, low=NAN)]))
     payload = json.loads(v.error_records(rejected, 1).first()["raw_data"])
@@ -121,3 +128,12 @@ def test_fact_projection_turns_nan_into_null(spark):
     assert r["open"] is None and r["high"] is None and float(r["low"]) == 42.0 and float(r["close"]) == 3.5
     assert str(r["vwap"]) == "1.2346" and r["volume"] == 7
     assert not math.isnan(float(r["low"]))
+
+
+def test_prices_that_do_not_fit_become_null(spark):
+    from closingbell.operators.facts import fact_projection
+    df = spark.createDataFrame([(1, 20260115, 1e8, float("inf"), 99999999.5, 3.5, -1e12, 7)],
+                               "stock_id long, date_id long, open double, high double, low double, close double,"
+                               " vwap double, volume long")
+    r = fact_projection(df).first()
+    assert r["open"] is r["high"] is r["vwap"] is None and float(r["low"]) == 99999999.5 and float(r["close"]) == 3.5
