@@ -35,17 +35,19 @@ def ledger_view(events: DataFrame) -> DataFrame:
             .select("run_id", "run_timestamp", *[F.col(f"e.{c}").alias(c) for c in _STATE]))
 
 
-def next_run_id(wh: Warehouse) -> int:
-    """One above the largest run id in the ledger (1 for an empty ledger)."""
-    top = wh.table("pipeline_runs").agg(F.max("run_id")).first()[0]
-    return int(top or 0) + 1
+def ledger_state(wh: Warehouse) -> tuple[int, dict[str, tuple[int, int]]]:
+    """The next free run id, and per table the last version that a run has noted with the largest row id up to it.
+
+    Tables without a note are missing.
+    """
+    notes = [F.max(F.when(F.col(top).isNotNull(), F.struct(version, top))).alias(name) for name, (version, top) in ID_MARKS.items()]
+    state = wh.table("pipeline_runs").agg(F.max("run_id").alias("run_id"), *notes).first()
+    return int(state["run_id"] or 0) + 1, {name: tuple(state[name]) for name in ID_MARKS if state[name]}
 
 
-def id_marks(wh: Warehouse) -> dict[str, tuple[int, int]]:
-    """Per table the last version that a run has noted and the largest row id up to it; tables without a note are missing."""
-    notes = wh.table("pipeline_runs").agg(*[F.max(F.when(F.col(top).isNotNull(), F.struct(version, top))).alias(name)
-                                            for name, (version, top) in ID_MARKS.items()]).first()
-    return {name: tuple(notes[name]) for name in ID_MARKS if notes[name]}
+def next_run_id(wh: Warehouse) -> int:
+    """One above the largest run id in the ledger (1 for an empty ledger)."""
+    return ledger_state(wh)[0]
 
 
 def _event(wh: Warehouse, row: dict) -> DataFrame:

@@ -21,7 +21,7 @@ from closingbell import schemas
 from closingbell.functions.dates import as_date, as_timestamp, date_key, wall_clock, window_start
 from closingbell.operators import dimensions, facts as factops, joins, market, quality, validation
 from closingbell.plans.common import now_or, today_or, writable
-from closingbell.plans.ledger import close_run, id_marks, next_run_id, open_run
+from closingbell.plans.ledger import close_run, ledger_state, open_run
 from closingbell.sources import feed as feedsrc
 from closingbell.sources.tables import feed as read_feed
 from closingbell.sources.tables import watchlist as read_watchlist
@@ -46,22 +46,23 @@ def _ids_to_check(wh: Warehouse, name: str, marks: dict) -> DataFrame:
 
 def last_row_id(wh: Warehouse, name: str) -> int:
     """The largest id in use in a table of numbered rows."""
-    marks = id_marks(wh)
+    marks = ledger_state(wh)[1]
     top = _ids_to_check(wh, name, marks).agg(F.max("v")).first()[0]
     return max(top or 0, marks.get(name, (0, 0))[1])
 
 
-def warehouse_marks(wh: Warehouse) -> dict:
-    """Largest error and price ids and the stock count.
+def warehouse_marks(wh: Warehouse, noted: dict[str, tuple[int, int]]) -> dict:
+    """Largest error and price ids and the stock count, in one job.
 
-    The ledger notes the ids after every run, so only versions written since, by loads outside a run, are read.
+    The ledger notes the ids after every run (``noted``), so only versions written since, by loads outside a run,
+    are read.
     """
-    marks = id_marks(wh)
     union = wh.table("dim_stock").select(F.lit("stock").alias("k"), F.col("stock_id").alias("v"))
     for name in ROW_IDS:
-        union = union.unionByName(_ids_to_check(wh, name, marks))
+        if name not in noted or wh.last_version(name) > noted[name][0]:
+            union = union.unionByName(_ids_to_check(wh, name, noted))
     got = {r["k"]: r for r in union.groupBy("k").agg(F.max("v").alias("top"), F.count(F.lit(1)).alias("n")).collect()}
-    top = lambda name: max((got[name]["top"] or 0) if name in got else 0, marks.get(name, (0, 0))[1])
+    top = lambda name: max((got[name]["top"] or 0) if name in got else 0, noted.get(name, (0, 0))[1])
     return {"error": top("error_log"), "price": top("fact_prices"), "stocks": int(got["stock"]["n"]) if "stock" in got else 0}
 
 
@@ -115,7 +116,7 @@ def _current_figures(wh: Warehouse, day: dt.date) -> DataFrame:
     calendar, known = wh.table("dim_date"), wh.table("stock_figures")
     stored_day = None
     if wh.exists("stock_figures"):
-        stored_day, fact_version, calendar_version = known.agg(F.max("as_of"), F.max("fact_version"), F.max("calendar_version")).first()
+        stored_day, fact_version, calendar_version = known.select("as_of", "fact_version", "calendar_version").first() or (None, 0, 0)
     if stored_day is None or stored_day > day or wh.last_version("dim_date") != calendar_version or any(
             v.kind == "full" and v.number > fact_version for v in wh.current("fact_prices")):
         return market.stock_figures(factops.dated_facts(wh.table("fact_prices"), calendar, None, day), day)
@@ -154,13 +155,14 @@ def run_ingest(wh: Warehouse, feed: DataFrame, *, today=None, lookback_days: int
     started = now_or(now)
     clock = time.monotonic()
     day = today_or(today)
-    run_id = run_id if run_id is not None else next_run_id(wh)
+    free_id, noted = ledger_state(wh)
+    run_id = run_id if run_id is not None else free_id
     open_run(wh, run_id, started)
     tickers = fetched = rejected = inserted = 0
     snapshot_rows = None
     status, message, used = "SUCCESS", None, None
     try:
-        marks = warehouse_marks(wh)
+        marks = warehouse_marks(wh, noted)
         small = marks["stocks"] <= joins.BROADCAST_MAX_ROWS
         tickers = marks["stocks"] if stocks is None else stocks.count()
         stocks = wh.table("dim_stock") if stocks is None else stocks

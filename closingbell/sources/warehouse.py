@@ -147,10 +147,11 @@ class Warehouse:
         """Number of the newest version, 0 if only the seed is there."""
         return max((v.number for v in self.versions(name)), default=0)
 
-    def _month_folders(self, name: str) -> tuple[dict[int | None, list[str]], set[int | None]]:
+    @staticmethod
+    def _month_folders(versions: list[Version]) -> tuple[dict[int | None, list[str]], set[int | None]]:
         """The folders of each month, and the months that take no rows from the seed any more."""
         folders, settled = {}, set()
-        for v in self.current(name):
+        for v in versions:
             for month in v.months:
                 if v.kind == "months":
                     folders[month] = []
@@ -160,16 +161,17 @@ class Warehouse:
 
     def months(self, name: str) -> list[int]:
         """The months of a monthly table that hold rows; rows without a month are left out."""
-        folders, settled = self._month_folders(name)
+        versions = self.current(name)
+        folders, settled = self._month_folders(versions)
         found = {m for m, paths in folders.items() if any(self._fs.matching(f"{p}/part-*") for p in paths)}
-        seed = self._seed_rows(name)
+        seed = self._seed_rows(name, versions)
         if seed is not None:
             found |= {r[0] for r in seed.select(month_of(name)).distinct().collect()} - settled
         return sorted(found - {None})
 
     def crowded_months(self, name: str, max_folders: int) -> list[int | None]:
         """Months whose rows are spread over more than ``max_folders`` versions."""
-        return [m for m, paths in self._month_folders(name)[0].items() if len(paths) > max_folders]
+        return [m for m, paths in self._month_folders(self.current(name))[0].items() if len(paths) > max_folders]
 
     def delta_count(self, name: str) -> int:
         """How many appended versions a read of the table has to open."""
@@ -184,9 +186,9 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return bool(self.versions(name)) or self._seed_path(name) is not None
 
-    def _seed_rows(self, name: str) -> DataFrame | None:
+    def _seed_rows(self, name: str, versions: list[Version]) -> DataFrame | None:
         """The seed's rows, as long as no full version has replaced them."""
-        versions, path = self.current(name), self._seed_path(name)
+        path = self._seed_path(name)
         if path is None or (versions and versions[0].kind == "full"):
             return None
         return self._read(name, [path])
@@ -199,11 +201,12 @@ class Warehouse:
 
     def table(self, name: str, months: Collection[int | None] | None = None) -> DataFrame:
         """The current rows of a table, of the given months only if there are any."""
-        seed = self._seed_rows(name)
+        versions = self.current(name)
+        seed = self._seed_rows(name, versions)
         if name not in MONTHS:
-            paths = [v.path for v in self.current(name)]
+            paths = [v.path for v in versions]
             return self._read(name, [self._seed_path(name), *paths] if seed is not None else paths)
-        folders, settled = self._month_folders(name)
+        folders, settled = self._month_folders(versions)
         paths = [p for m, found in folders.items() if months is None or m in months for p in found]
         if seed is None:
             return self._read(name, paths)

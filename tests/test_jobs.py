@@ -286,7 +286,7 @@ def test_failure_before_the_load_is_recorded(spark, scratch, monkeypatch):
     folder = small_export(spark, f"{scratch}/src", feed=[feed_row(symbol="AAA")])
     wh = Warehouse(spark, f"{scratch}/wh", seed=folder)
 
-    def unreadable(wh):
+    def unreadable(wh, noted):
         raise OSError("fact table is unreadable " + "x" * 3000)
 
     monkeypatch.setattr(loading, "warehouse_marks", unreadable)

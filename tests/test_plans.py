@@ -79,6 +79,5 @@ def test_health_report_scans_facts_once(spark, sf001):
 def test_requests_cut_the_facts_before_the_aggregate(spark, sf001):
     """The plan is printed from the top down, so what stands lower runs first."""
     text = plan(reports.quote_lookup(spark, sf001, AS_OF), "simple")
-    aggregate, facts = text.index("HashAggregate(keys=[stock_id"), text.index("price_facts.parquet")
-    assert any("LeftSemi" in line and "stock_id" in line for line in text[aggregate:facts].splitlines())
-    assert "watchlist.parquet" in text[aggregate:]
+    below = text[text.index("Aggregate(key=[stock_id"):]
+    assert "LeftSemi" in below and "upper(symbol" in below

@@ -77,10 +77,10 @@ def test_error_records_quote_the_offending_values(spark):
 
 
 def test_small_numbers_are_written_out(spark):
-    rows = [feed_row(close=-0.0005), feed_row(close=0.5, high=0.000123, low=2e-7), feed_row(close=-1.5e-12), feed_row(close=-0.001)]
+    rows = [feed_row(close=-0.0005), feed_row(close=0.5, high=2e-7, low=0.000123), feed_row(close=-1.5e-12), feed_row(close=-0.001)]
     _, rejected = v.validate_split(bars(spark, rows))
     assert sorted(r["error_detail"] for r in v.error_records(rejected, 1).collect()) == [
-        "Close price is -0.0000000000015", "Close price is -0.0005", "Close price is -0.001", "High (0.000123) < Low (0.0000002)"]
+        "Close price is -0.0000000000015", "Close price is -0.0005", "Close price is -0.001", "High (0.0000002) < Low (0.000123)"]
 
 
 def test_nan_is_written_as_null_in_payload(spark):
