@@ -9,8 +9,9 @@ made of many shingles come first, so common phrases seldom bring strangers toget
 follows the set's size, in bands; a set near a band's edge also offers words in the band below.
 
 Pairs that meet are checked with a second, short bit sketch by the same bound, and then exactly.
-Members of a word's group are first compared with two of them, which links most real groups; pairs are
-then formed only between members that are still unconnected.
+Members of a word's group are first compared with two of them, which links most real groups. Members that
+are still apart from a similar one get a finer sketch and meet a few more members in turn; only then are pairs
+formed between all that remain apart, each pair in about one of the words it shares.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from closingbell.llm.common import stored, table
@@ -28,6 +30,8 @@ from closingbell.llm.hashing import Powers, mix, range_hashes
 
 SHINGLE = 5
 _BITS = [f"s{i}" for i in range(8)]
+FINE_BITS = 4096  # tells a similarity of 0.78 from one of 0.8 in sets of up to some 2,000 shingles
+TURNS = 4
 _U = np.uint64
 
 
@@ -43,9 +47,9 @@ def shingle_hashes(text: str | None, powers: Powers, width: int = SHINGLE) -> np
     return np.unique(range_hashes(data, starts[:n], ends[-n:], powers))
 
 
-def bit_sketch(hashes: np.ndarray) -> np.ndarray:
-    """512 parity bits in eight longs."""
-    odd = (np.bincount((hashes & _U(511)).astype(np.int64), minlength=512) & 1).astype(np.uint8)
+def bit_sketch(hashes: np.ndarray, bits: int = 512) -> np.ndarray:
+    """``bits`` parity bits (a power of two), 64 in a long."""
+    odd = (np.bincount((hashes & _U(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)
     return np.packbits(odd).view(np.int64)
 
 
@@ -171,17 +175,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = _between_components(close.join(nearest, ["a", "b"], "left_anti"), connected_components(links))
     links = stored(links.unionByName(_verify(stored(rest, "near-rest"), texts)), "near-links")
 
-    # Exact remainder: members of one group that are still in different components.
+    # Members of one group that are still in different components, though their short sketches allow a link.
     roots = connected_components(links)
-    member = stored(met.join(sets.drop("n", *_BITS), "set_id").join(roots, F.col("doc_id") == F.col("node"), "left")
-                    .select("key", "set_id", F.coalesce("root", "doc_id").alias("root")), "near-members")
+    member = stored(_with_roots(met.join(sets, "set_id"), roots), "near-members")
     split = member.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi").select("key")
-    apart = stored(member.join(split, "key", "left_semi").join(sets, "set_id"), "near-apart")
-    left = (apart.alias("p").join(apart.alias("q"), (F.col("p.key") == F.col("q.key")) & (F.col("p.root") < F.col("q.root")) & _may_link("p", "q"))
-            .select(F.least("p.doc_id", "q.doc_id").alias("a"), F.greatest("p.doc_id", "q.doc_id").alias("b")).distinct())
-    late = _verify(stored(left.join(close, ["a", "b"], "left_anti"), "near-left"), texts)
-    if not late.isEmpty():
-        roots = connected_components(links.unionByName(late))
+    apart = stored(member.join(split, "key", "left_semi"), "near-apart")
+    crowd = stored(apart.alias("p").join(apart.alias("q"), (F.col("p.key") == F.col("q.key")) & (F.col("p.root") != F.col("q.root")) & _may_link("p", "q"), "left_semi")
+                   .select("key", "doc_id"), "near-crowd")
+    if not crowd.isEmpty():
+        roots = _connect_crowd(crowd, texts, links, roots)
 
     group = sets.select("set_id", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left") \
         .select("set_id", F.coalesce("root", "doc_id").alias("component"))
@@ -189,6 +191,51 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "doc_id")).drop("node")
+
+
+def _fine_sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    powers = Powers()
+    for batch in batches:
+        sets = [shingle_hashes(t, powers) for t in batch["text"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "n": [len(h) for h in sets], "fine": [bit_sketch(h, FINE_BITS) for h in sets]})
+
+
+def _may_link_finely(a: str, b: str) -> Column:
+    differing = F.zip_with(f"{a}.fine", f"{b}.fine", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return 9 * F.aggregate(differing, F.lit(0), lambda total, x: total + x) <= F.col(f"{a}.n") + F.col(f"{b}.n")
+
+
+def _connect_crowd(crowd: DataFrame, texts: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The components after all links between members of one group (rows of ``key`` and ``doc_id``) are found."""
+    fine = stored(texts.join(crowd.select("doc_id").distinct(), "doc_id", "left_semi")
+                  .mapInPandas(_fine_sketches, "doc_id long, n long, fine array<long>"), "near-fine")
+    # In each turn one member of a group meets the others. All groups choose by the same order, so that the
+    # pairs grow with the documents; the components grow together before any group's own pairs are formed.
+    for turn in range(TURNS):
+        member = stored(_with_roots(crowd, roots), "near-members")
+        centres = member.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), F.col("doc_id").alias("id"), "root")).alias("centre"))
+        pairs = (member.join(centres, "key").filter("root != centre.root")
+                 .select(F.least("doc_id", "centre.id").alias("a"), F.greatest("doc_id", "centre.id").alias("b")).distinct())
+        near = (pairs.join(fine.alias("p"), F.col("a") == F.col("p.doc_id")).join(fine.alias("q"), F.col("b") == F.col("q.doc_id"))
+                .filter(_may_link_finely("p", "q")).select("a", "b"))
+        found = _verify(stored(near, "near-turn"), texts)
+        if found.isEmpty():
+            break
+        links = stored(links.unionByName(found), "near-links")
+        roots = connected_components(links)
+
+    # Exact remainder. Two documents that share one of the words just before this one have met there already.
+    earlier = W.partitionBy("doc_id").orderBy("key").rowsBetween(-8, -1)
+    rest = stored(_with_roots(crowd, roots).withColumn("earlier", F.collect_list("key").over(earlier)).join(fine, "doc_id"), "near-rest")
+    left = (rest.alias("p").join(rest.alias("q"), (F.col("p.key") == F.col("q.key")) & (F.col("p.root") < F.col("q.root"))
+                                 & ~F.arrays_overlap("p.earlier", "q.earlier") & _may_link_finely("p", "q"))
+            .select(F.least("p.doc_id", "q.doc_id").alias("a"), F.greatest("p.doc_id", "q.doc_id").alias("b")).distinct())
+    late = _verify(stored(left, "near-left"), texts)
+    return roots if late.isEmpty() else connected_components(links.unionByName(late))
+
+
 def _between_components(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """The pairs whose ends are not yet connected."""
     of = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))

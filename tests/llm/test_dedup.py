@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from closingbell.llm import near_dedup
 from closingbell.llm.exact_dedup import exact_duplicates
 from closingbell.llm.near_dedup import near_duplicates
 from closingbell.llm.repeated_spans import remove_repeats
@@ -44,7 +45,8 @@ def test_exact_copies(documents, texts):
         assert r.text_sha256 == hashlib.sha256(t.encode()).hexdigest()
 
 
-def test_near_copies(documents, texts):
+def near_groups(texts):
+    """Set size and component of every text, by comparing all pairs."""
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()
@@ -55,8 +57,32 @@ def test_near_copies(documents, texts):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
                 a, b = sorted((root[i], root[j]))
                 root = [a if r == b else r for r in root]
+    return {i: (len(s), root[i]) for i, s in enumerate(sets)}
+
+
+def test_near_copies(documents, texts):
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(texts)).collect()}
+    assert got == near_groups(texts)
+
+
+@pytest.mark.parametrize("copies", [80, 320])
+def test_compared_pairs_follow_the_number_of_near_copies(documents, monkeypatch, copies):
+    """Edited copies of one text lie about as far apart as a link allows, so most pairs just miss it. How many
+    others a copy is compared with depends on its own words, not on the number of copies."""
+    rng = random.Random(copies)
+    base = words(rng, 400)
+    texts = []
+    for i in range(copies):
+        copy = list(base)
+        for at in rng.sample(range(400), 5):
+            copy[at] = f"edit{i}"
+        texts.append(" ".join(copy))
+    compared = []
+    verify = near_dedup._verify
+    monkeypatch.setattr(near_dedup, "_verify", lambda pairs, docs: compared.append(pairs.count()) or verify(pairs, docs))
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(texts)).collect()}
-    assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+    assert got == near_groups(texts)
+    assert sum(compared) <= 20 * copies
 
 
 @pytest.mark.parametrize("max_segments", [2000, 2])
