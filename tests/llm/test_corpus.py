@@ -97,6 +97,21 @@ def test_search_equals_brute_force(spark):
     assert top_k(two.limit(0), two.limit(0), k=5).count() == 0
 
 
+@pytest.mark.parametrize("largest", [1, 40_000, 1_000_000_000])
+def test_search_with_negative_tied_and_large_scores(spark, largest):
+    """Integer vectors given as they are, in several turns of queries; the largest products pass 2**53."""
+    rng = random.Random(largest)
+    v = [[rng.choice((-largest, 0, largest, largest - 1)) for _ in range(5)] for _ in range(90)]
+    v += [[-largest] * 5, [largest] * 5, [3], [-4]]  # the two short ones meet only each other
+    rows = spark.createDataFrame(list(enumerate(v)), "vec_id long, v array<long>")
+    got = top_k(rows, rows.filter("vec_id % 6 = 0 or vec_id > 89"), k=4, block_rows=16, turn_bytes=400)
+    want = []
+    for q in [i for i in range(len(v)) if i % 6 == 0 or i > 89]:
+        best = sorted((-sum(a * b for a, b in zip(v[q], x)), i) for i, x in enumerate(v) if i != q and len(x) == len(v[q]))[:4]
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
 def test_language_of_unseen_texts(documents):
     rng = random.Random(4)
     stock = {"aa": ["bado", "kelu", "mira"], "bb": ["stroff", "grinz", "pfelt"]}
