@@ -2,13 +2,14 @@
 
 Documents are dealt by hash into groups of bounded size, and each group is packed on its own. Longest
 pieces go first, each into the open sequence it fills best. When none has room, a new one is opened at
-the length with the least cost per useful word, judged by how much of it the remaining pieces can
-still fill. At the end each sequence shrinks to the shortest permitted length that holds its contents.
+the length with the least cost per useful word, judged by how far the remaining pieces, the largest that
+fits first, would fill it. At the end each sequence shrinks to the shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,6 +25,17 @@ GROUP_DOCS = 20_000
 SEQUENCE_COST = 16
 
 
+def _filled(shrinking: list[int], after: int, room: int) -> int:
+    """How many of ``room`` words the pieces from ``after`` on would fill, the largest that fits first.
+
+    ``shrinking`` holds the sizes, longest first, with their signs changed."""
+    left = room
+    while left and (after := bisect_left(shrinking, -left, after)) < len(shrinking) and shrinking[after]:
+        left += shrinking[after]
+        after += 1
+    return room - left
+
+
 def best_fit(pieces: np.ndarray, lengths: Sequence[int], sequence_cost: int = SEQUENCE_COST) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Packs piece sizes, given longest first and none above the longest length.
 
@@ -31,7 +43,7 @@ def best_fit(pieces: np.ndarray, lengths: Sequence[int], sequence_cost: int = SE
     """
     lengths = sorted(lengths)
     home, offset = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
-    left_over = pieces[::-1].cumsum()[::-1] if len(pieces) else pieces
+    shrinking = (-pieces).tolist()
     by_room: dict[int, list[int]] = {}
     rooms = 0  # bit r is set while some open sequence has room for exactly r more words
     sizes: list[int] = []
@@ -44,10 +56,9 @@ def best_fit(pieces: np.ndarray, lengths: Sequence[int], sequence_cost: int = SE
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            rest = int(left_over[i]) - size
             at = len(sizes)
             room = min((c for c in lengths if c >= size),
-                       key=lambda c: ((c + sequence_cost) / max(1, size + min(c - size, rest)), c))
+                       key=lambda c: ((c + sequence_cost) / max(1, size + _filled(shrinking, i + 1, c - size)), c))
             sizes.append(room)
             used.append(0)
         home[i], offset[i] = at, used[at]

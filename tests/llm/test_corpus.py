@@ -57,6 +57,16 @@ def test_packing_keeps_every_word(documents):
         assert used <= length and (length == 8 or used > 8)
 
 
+def test_packing_opens_the_length_that_its_pieces_fill(documents):
+    """Two pieces of 1,400 words leave a third of 4,096 empty; one of them nearly fills 1,500."""
+    def share(sizes, lengths):
+        rows = pack_documents(documents(["w " * n for n in sizes]), lengths=lengths).collect()
+        return sum(sizes) / sum({r.sequence_id: r.sequence_length for r in rows}.values())
+    assert share([1400] * 200, (1500, 4096)) > 0.9
+    assert share([1360] * 200, (1500, 4096)) > 0.98  # three of these fill the longer one
+    assert share([1400] * 60 + [1290] * 60, (1500, 4096)) > 0.9
+
+
 def test_archive_round_trip(spark, scratch):
     html = ["<p>same</p>" * 20, None, "", "short", "short", "<p>same</p>" * 20, "WARC/1.1\r\n\r\nWARC-Type: revisit\r\n" * 9, "é" * 60]
     pages = spark.createDataFrame([(i, f"http://x/{i}\r\nWARC-Type: odd" if i else None, h) for i, h in enumerate(html)],
