@@ -107,17 +107,17 @@ def load_facts(wh: Warehouse, clean: DataFrame, loaded_at: dt.datetime, first_da
     return wh.append("fact_prices", factops.with_fact_ids(rows, base, loaded_at), sort_by=FACT_ORDER)
 
 
-def _current_figures(wh: Warehouse, day: dt.date) -> DataFrame:
+def _current_figures(wh: Warehouse, day: dt.date, rebuild: bool = False) -> DataFrame:
     """Every stock's figures as of a date, from the stored ones and what they do not cover where that is possible.
 
-    All history is read if there are none, if they are of a later date, or if the calendar or the whole fact table
-    was replaced since.
+    All history is read if there are none, if they are of a later date, if the calendar or the whole fact table
+    was replaced since, or if ``rebuild`` asks for it.
     """
     calendar, known = wh.table("dim_date"), wh.table("stock_figures")
     stored_day = None
     if wh.exists("stock_figures"):
         stored_day, fact_version, calendar_version = known.select("as_of", "fact_version", "calendar_version").first() or (None, 0, 0)
-    if stored_day is None or stored_day > day or wh.last_version("dim_date") != calendar_version or any(
+    if rebuild or stored_day is None or stored_day > day or wh.last_version("dim_date") != calendar_version or any(
             v.kind == "full" and v.number > fact_version for v in wh.current("fact_prices")):
         return market.stock_figures(factops.dated_facts(wh.table("fact_prices"), calendar, None, day), day)
     since = min(stored_day, window_start(day, market.DAYS_52W))
@@ -125,16 +125,17 @@ def _current_figures(wh: Warehouse, day: dt.date) -> DataFrame:
     return market.renewed_figures(recent, wh.rows_since("fact_prices", fact_version), calendar, known, since, day)
 
 
-def refresh_snapshot(wh: Warehouse, as_of: dt.date | str) -> int:
+def refresh_snapshot(wh: Warehouse, as_of: dt.date | str, rebuild: bool = False) -> int:
     """Brings the stock snapshot up to a date and stores it as a new full version.
 
     Readers keep the old version until the new one is committed. What is known of each stock is stored beside it,
-    so the next refresh reads the last 365 days and newly stored facts only.
+    so the next refresh reads the last 365 days and newly stored facts only. After stored facts were changed or
+    removed, ``rebuild`` forgets those figures.
     """
     day = as_date(as_of)
     covers = {"as_of": F.lit(day), "fact_version": F.lit(wh.last_version("fact_prices")),
               "calendar_version": F.lit(wh.last_version("dim_date"))}
-    wh.replace("stock_figures", _current_figures(wh, day).withColumns(covers))
+    wh.replace("stock_figures", _current_figures(wh, day, rebuild).withColumns(covers))
     return wh.replace("stock_snapshot", market.snapshot_of(wh.table("dim_stock"), wh.table("stock_figures")))
 
 

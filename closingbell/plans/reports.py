@@ -6,11 +6,12 @@ warehouse defaults (``as_of`` and ``today`` default to the current date).
 
 from __future__ import annotations
 
+from calendar import monthrange
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.operators import audit, breadth, dimensions, facts as factops, indicators, market, quality, validation
+from closingbell.operators import audit, backtest, breadth, coverage, dimensions, facts as factops, indicators, market, quality, validation
 from closingbell.plans.common import read_only, today_or
 from closingbell.plans.ledger import ledger_view
 from closingbell.sources import feed as feedsrc
@@ -371,3 +372,16 @@ def quarantine_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each quarantined ticker and day: how often it was logged, and whether its price is stored or could be."""
     errors = read_only(spark, tables_dir).table("error_log")
     return audit.quarantine_review(errors, *_dims(spark, tables_dir), _eq(spark, tables_dir))
+
+
+def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of sessions that a stock's stored prices miss, and how many of them landed bars could fill."""
+    return coverage.coverage_gaps(*_dims(spark, tables_dir), _eq(spark, tables_dir))
+
+
+def top_movers_backtest(spark: SparkSession, tables_dir: str, last_month=None, size: int = 10) -> DataFrame:
+    """What each month's top movers returned in the month after, against all stocks; up to the month of ``last_month``."""
+    end = today_or(last_month)
+    landed = feedsrc.landed_between(read_feed(spark, tables_dir), None, end.replace(day=monthrange(end.year, end.month)[1]))
+    stocks = read_only(spark, tables_dir).table("dim_stock")
+    return backtest.top_movers_backtest(feedsrc.equity_bars(landed), stocks, end, size)

@@ -151,6 +151,34 @@ STOCK_FIGURES = T.StructType([
     T.StructField("calendar_version", T.IntegerType()),
 ])
 
+# Names and sectors of listed symbols by period, from one edit of the watchlist to the next that changes them.
+STOCK_HISTORY = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("list_version", T.LongType()),
+    T.StructField("company_name", T.StringType()),
+    T.StructField("sector", T.StringType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()),
+])
+
+# Facts that repairs changed or removed: the stored row, what was done, and the values that replaced it.
+FACT_REPAIRS = T.StructType([
+    *FACT_PRICES.fields,
+    T.StructField("ticker", T.StringType()),
+    T.StructField("trade_date", T.DateType()),
+    T.StructField("action", T.StringType()),
+    *[T.StructField(f"new_{c}", PRICE) for c in ("open", "high", "low", "close", "vwap")],
+    T.StructField("new_volume", T.LongType()),
+])
+
+# Rows that a sync touched. The months say where a row of a monthly table lay before and lies now.
+SYNC_CHANGES = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("row_id", T.LongType()),
+    T.StructField("change", T.StringType()),
+    T.StructField("months", T.ArrayType(T.IntegerType())),
+])
+
 CHECK_RESULT = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -166,4 +194,7 @@ WAREHOUSE_TABLES = {
     "pipeline_runs": PIPELINE_RUNS,
     "stock_snapshot": STOCK_SNAPSHOT,
     "stock_figures": STOCK_FIGURES,
+    "stock_history": STOCK_HISTORY,
+    "fact_repairs": FACT_REPAIRS,
+    "sync_changes": SYNC_CHANGES,
 }
