@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.common import held_out, stored, table
 
-# Bound of the training sample: about this many labelled documents, chosen by a hash of the id.
-SAMPLE_DOCS = 16_000
+# Bound of the training sample: about this many documents of each label, chosen by a hash of the id.
+DOCS_PER_LABEL = 8_000
+# Size of the classifier: the marks with the most evidence for the class become its voters.
 MAX_VOTERS = 600
 MIN_SUPPORT = 5
 MIN_LOG_ODDS = 3.5
@@ -39,26 +40,27 @@ def marks(text: str, wanted: frozenset | None = None) -> set[str]:
     return found
 
 
-def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
+def label_model(votes: np.ndarray, weights: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Posterior probability of the positive class per row of a 0/1 vote matrix, without labels.
 
-    A voter either votes for the class or abstains, which says nothing unless all abstain. Voters are weighed by their
+    ``weights`` say how many texts each row stands for. A voter either votes for the class or abstains, which says nothing unless all abstain. Voters are weighed by their
     estimated rates in both classes; correlated voters split their weight.
     """
-    n, m = votes.shape
+    n, m = weights.sum(), votes.shape[1]
     silent = ~votes.any(axis=1)
     p = np.where(silent, 0.02, 0.9)
     weight = np.ones(m)
     for step in range(rounds):
-        prior = np.clip(p.mean(), 1e-4, 1 - 1e-4)
-        hit = (p @ votes + 0.5) / (p.sum() + 1.0)
-        miss = ((1 - p) @ votes + 0.05) / ((1 - p).sum() + 1.0)
+        yes, no = weights * p, weights * (1 - p)
+        prior = np.clip(yes.sum() / n, 1e-4, 1 - 1e-4)
+        hit = (yes @ votes + 0.5) / (yes.sum() + 1.0)
+        miss = (no @ votes + 0.05) / (no.sum() + 1.0)
         if step % 10 == 0:  # correlation that the class does not explain
             rest = votes - (np.outer(p, hit) + np.outer(1 - p, miss))
-            cov = rest.T @ rest / n
+            cov = (rest.T * weights) @ rest / n
             scale = np.sqrt(np.maximum(np.diag(cov), 1e-9))
             weight = 1.0 / np.maximum((np.clip(cov / np.outer(scale, scale), 0, 1) ** 2).sum(axis=1), 1.0)
-        silence = np.log((p @ silent + 0.5) / (p.sum() + 1)) - np.log(((1 - p) @ silent + 0.5) / ((1 - p).sum() + 1))
+        silence = np.log((yes @ silent + 0.5) / (yes.sum() + 1)) - np.log((no @ silent + 0.5) / (no.sum() + 1))
         gain = votes @ (weight * np.log(hit / miss)) + silence * silent
         new = 1 / (1 + np.exp(-np.clip(gain + np.log(prior / (1 - prior)), -30, 30)))
         if np.abs(new - p).max() < 1e-6:
@@ -67,16 +69,25 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
     return p
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, rounds: int = 500) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels by accelerated gradient steps."""
+def fit_linear(x: np.ndarray, y: np.ndarray, weights: np.ndarray, penalty: float = 0.1, rounds: int = 30) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels of weighted rows, by Newton steps that are halved until they help."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    step = 1 / (0.25 * np.linalg.eigvalsh(x.T @ x)[-1] + penalty)
-    w = v = np.zeros(x.shape[1])
-    for i in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ v, -30, 30)))
-        new = v - step * (x.T @ (p - y) + penalty * v)
-        v = new + i / (i + 3) * (new - w)
-        w = new
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return weights @ (np.logaddexp(0, z) - y * z) + penalty / 2 * w @ w
+
+    w = np.zeros(x.shape[1])
+    w[-1] = np.log((weights @ y + 0.5) / (weights @ (1 - y) + 0.5))
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        curve = (x.T * (weights * p * (1 - p))) @ x + penalty * np.eye(len(w))
+        step = np.linalg.solve(curve, x.T @ (weights * (p - y)) + penalty * w)
+        while np.abs(step).max() > 1e-6 and loss(w - step) > loss(w):
+            step /= 2
+        if np.abs(step).max() <= 1e-6:
+            break
+        w -= step
     return w[:-1], float(w[-1])
 
 
@@ -86,11 +97,18 @@ class ToxicityModel:
     bias: float
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Learns from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic); null texts and labels teach nothing."""
-    known = labels.select("doc_id", "toxic").filter("toxic is not null and doc_id is not null")
+def learn_toxicity(docs: DataFrame, labels: DataFrame, docs_per_label: int = DOCS_PER_LABEL,
+                   max_voters: int = MAX_VOTERS) -> ToxicityModel:
+    """Learns from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic); null texts and labels teach nothing.
+
+    Each label has a sample of its own, so rare toxic texts are all read. Every sampled text stands for its share of
+    the texts with its label.
+    """
+    known = labels.select("doc_id", "toxic").filter("toxic in (0, 1) and doc_id is not null")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = known.filter(chance * F.lit(float(known.count())) < sample_docs)
+    labelled = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    of_label = F.when(F.col("toxic") == 1, labelled.get(1, 0)).otherwise(labelled.get(0, 0))
+    sample = known.filter(chance * of_label < docs_per_label)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -108,16 +126,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
     voters = (seen.select("toxic", F.explode("marks").alias("mark")).groupBy("mark")
               .agg(hits.alias("hits"), F.count(F.lit(1)).alias("n"))
               .filter((F.col("hits") >= MIN_SUPPORT) & (odds >= MIN_LOG_ODDS))
-              .orderBy(F.desc(F.col("hits") * odds), "mark").limit(MAX_VOTERS))
+              .orderBy(F.desc(F.col("hits") * odds), "mark").limit(max_voters))
     names = [r["mark"] for r in voters.collect()]
+    stands_for = {label: max(1.0, labelled[label] / docs_per_label) for label in (0, 1)}
     if not names:
-        return ToxicityModel({}, float(np.log(n[1] / n[0])))
+        return ToxicityModel({}, float(np.log(n[1] * stands_for[1] / (n[0] * stands_for[0]))))
     place = {m: i for i, m in enumerate(names)}
-    cast = seen.select(F.array_intersect("marks", F.lit(names)).alias("votes")).toPandas()["votes"]
+    sampled = seen.select("toxic", F.array_intersect("marks", F.lit(names)).alias("votes")).toPandas()
+    cast, shares = sampled["votes"], sampled["toxic"].map(stands_for).to_numpy(float)
     votes = np.zeros((len(cast), len(names)), np.float32)
     for i, found in enumerate(cast):
         votes[i, [place[m] for m in found]] = 1
-    weights, bias = fit_linear(votes, label_model(votes))
+    weights, bias = fit_linear(votes, label_model(votes, shares), shares)
     return ToxicityModel(dict(zip(names, weights.tolist())), bias)
 
 

@@ -153,6 +153,17 @@ def test_toxicity_of_unseen_texts(spark, documents):
     assert {r.predicted for r in score_toxicity(docs, none).collect()} == {0}
 
 
+def test_rare_toxic_texts_are_learned(spark, documents):
+    rng = random.Random(7)
+    plain, n, every = [f"w{i}" for i in range(200)], 30_000, 2_000
+    # One text in 2,000 holds invented insults; the others are plain.
+    texts = [" ".join(rng.choices(plain, k=8) + (["grobnik", "snarfle"] if i % every == 0 else [])) for i in range(n)]
+    labels = spark.createDataFrame([(i, int(i % every == 0)) for i in range(n) if i % 3 or i % every], "doc_id long, toxic int")
+    docs = documents(texts)
+    got = score_toxicity(docs, learn_toxicity(docs, labels, docs_per_label=1_000)).filter("predicted = 1")
+    assert {r.doc_id for r in got.collect()} == set(range(0, n, every))
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "plain words"), ("a/b/y.txt", None),
              ("a/b/z.txt", "some text\nLicensed under the Apache License, Version 2.0.\nmore"), ("c/w.txt", "the public version of the work"),
