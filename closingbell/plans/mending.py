@@ -88,16 +88,39 @@ def table_changes(wanted: DataFrame, present: DataFrame, name: str) -> DataFrame
     return both.select("row_id", change.alias("change"), months.alias("months")).filter("change is not null")
 
 
+def drifted_months(wanted: DataFrame, present: DataFrame, name: str) -> list[int | None]:
+    """Months of a monthly table whose rows differ between two copies.
+
+    Each side is read once and reduced to a count and two sums of row hashes per month, so months that are equal need
+    no join. Nulls are hashed as flags, because a hash over columns passes over them.
+    """
+    def prints(df: DataFrame) -> DataFrame:
+        row = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+        return df.groupBy(month_of(name).alias("month")).agg(F.struct(
+            F.count(F.lit(1)), F.sum(F.xxhash64(*row).cast("decimal(20,0)")), F.bit_xor(F.xxhash64(F.lit(name), *row))).alias("print"))
+    a, b = prints(wanted).alias("a"), prints(present).alias("b")
+    both = a.join(b, F.col("a.month").eqNullSafe(F.col("b.month")), "full_outer")
+    return [r[0] for r in both.filter(~F.col("a.print").eqNullSafe(F.col("b.print"))).select(F.coalesce("a.month", "b.month")).collect()]
+
+
+def _differences(source: Warehouse, target: Warehouse, name: str) -> DataFrame:
+    wanted, present = _comparable(source, name), _comparable(target, name)
+    if name in MONTHS:
+        months = drifted_months(wanted, present, name)
+        wanted, present = source.table(name, months), target.table(name, months)
+    return table_changes(wanted, present, name)
+
+
 def sync_warehouse(source: Warehouse, target: Warehouse, as_of=None) -> DataFrame:
     """Makes the tables of ``target`` equal to those of ``source``; returns ``table_name``, ``row_id`` and ``change``.
 
-    Of facts and quarantined rows, only months with a difference are written; the small tables are written whole, and
+    Of facts and quarantined rows, only months with a difference are compared row by row and written; the small tables are written whole, and
     equal tables not at all. The changes are noted in the target before it is touched, and its snapshot is renewed
     after. A sync that stops half-way is finished by the next one.
     """
     found = None
     for exported, name in EXPORTED_TABLES.items():
-        changes = table_changes(_comparable(source, name), _comparable(target, name), name).select(F.lit(exported).alias("table_name"), "*")
+        changes = _differences(source, target, name).select(F.lit(exported).alias("table_name"), "*")
         found = changes if found is None else found.unionByName(changes)
     target.append("sync_changes", found)
     changes = target.read_version(target.last_written, "sync_changes")
