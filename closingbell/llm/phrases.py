@@ -30,6 +30,7 @@ PER_LANGUAGE = 2000
 # Bytes of text in a block, and phrases that one task adds up.
 BLOCK_BYTES = 8_000_000
 SHARD_PHRASES = 4_000_000
+WINDOW_ROWS = 100_000  # that leave a task at once
 _BREAK = b"\xff"  # no byte of UTF-8
 # Lower-cases A-Z and turns the marks that end a piece into breaks.
 _BYTES = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -71,6 +72,19 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     return filled.mapInPandas(blocks, "block long, lang string, words binary, names binary")
 
 
+def marked_blocks(blocks: DataFrame, known: DataFrame | None, n_bytes: int) -> DataFrame:
+    """The blocks with what is ``known`` of their phrases in ``often``, dealt so that a task holds one or a few of them.
+
+    Python gets all rows of a task at once, so a task's memory would otherwise grow with the blocks that share it.
+    """
+    tasks = 1 + n_bytes // BLOCK_BYTES
+    dealt = blocks.repartition(tasks, "block")
+    if known is None:
+        return dealt.withColumn("often", F.lit(None).cast("map<int, binary>"))
+    marks = known.repartition(tasks, "block").groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("part", "bits"))).alias("often"))
+    return dealt.join(marks, "block", "left")
+
+
 def _shard_starts(hashes: np.ndarray, shards: int) -> np.ndarray:
     limits = np.array([(k << 64) // shards for k in range(shards)], _U)
     return np.r_[np.searchsorted(hashes, limits), len(hashes)]
@@ -129,7 +143,7 @@ def frequent_phrases(blocks: DataFrame, size: int, shards: int, min_count: int)
     return asked.groupBy("shard").applyInPandas(answer, "block long, part int, bits binary")
 
 
-def _windows(lang: str, words: bytes, names: bytes, often: dict[int, bytes], shards: int) -> pd.DataFrame:
+def _windows(lang: str, words: bytes, names: bytes, often: dict[int, bytes], shards: int) -> Iterator[pd.DataFrame]:
     """A block's distinct windows with their counts."""
     ids, reach, longest, *_ = _reach(lang, words, names, often, shards, MAX_WORDS)
     reach[longest] = MAX_WORDS
@@ -139,7 +153,9 @@ def _windows(lang: str, words: bytes, names: bytes, often: dict[int, bytes], sha
     leads = {k: np.where(reach[start] > k, ahead[start + k], 0) for k in range(MAX_WORDS)}
     windows = pd.DataFrame(leads).groupby(list(leads), sort=False).size().reset_index(name="n")
     text = np.array([None, *[x.decode() for x in names.split(b" ")[1:]]], object)
-    return pd.DataFrame({"lang": lang} | {f"w{k + 1}": text[windows[k]] for k in leads} | {"n": windows["n"]})
+    for at in range(0, len(windows), WINDOW_ROWS):
+        part = windows[at:at + WINDOW_ROWS]
+        yield pd.DataFrame({"lang": lang} | {f"w{k + 1}": text[part[k]] for k in leads} | {"n": part["n"].to_numpy()})
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -148,21 +164,20 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     Phrases that occur fewer than ``min_count`` times are left out. An empty array stands for all words.
     """
     blocks = stored(word_blocks(docs), "word-blocks")
-    n_words = blocks.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    shards = 1 + n_words // 4 // SHARD_PHRASES
-    known, marked = None, blocks.withColumn("often", F.lit(None).cast("map<int, binary>"))
+    n_bytes = blocks.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+    shards = 1 + n_bytes // 4 // SHARD_PHRASES
+    known = None
     for size in range(2, MAX_WORDS):
-        found = stored(frequent_phrases(marked, size, shards, min_count), "frequent-phrases")
+        found = stored(frequent_phrases(marked_blocks(blocks, known, n_bytes), size, shards, min_count), "frequent-phrases")
         known = found if known is None else known.unionByName(found)
-        marked = blocks.join(known.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("part", "bits"))).alias("often")), "block", "left")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, words, names, marks in batch[["lang", "words", "names", "often"]].itertuples(index=False):
-                yield _windows(lang, words, names, dict(marks or {}), shards)
+                yield from _windows(lang, words, names, dict(marks or {}), shards)
 
     lead = [f"w{k + 1}" for k in range(MAX_WORDS)]
-    windows = marked.mapInPandas(cut, f"lang string, {', '.join(f'{w} string' for w in lead)}, n long")
+    windows = marked_blocks(blocks, known, n_bytes).mapInPandas(cut, f"lang string, {', '.join(f'{w} string' for w in lead)}, n long")
     # grouping_id has a bit for every column that is summed over.
     length = MAX_WORDS - F.bit_count(F.grouping_id())
     rolled = windows.rollup("lang", *lead).agg(F.sum("n").alias("n"), length.alias("length"))

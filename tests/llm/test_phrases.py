@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from closingbell.llm import phrases
 from closingbell.llm.phrases import collocations
@@ -50,3 +51,15 @@ def test_collocations(documents, monkeypatch, per_language, block):
 def test_nothing_to_count(documents):
     assert collocations(documents([])).count() == 0
     assert collocations(documents([None, "", "too few words"])).count() == 0
+
+
+def test_a_task_holds_few_blocks(spark, documents, monkeypatch):
+    """However many blocks there are, and though Spark joins small partitions, they do not gather in one task."""
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 1000)
+    blocks = phrases.stored(phrases.word_blocks(documents([f"word{i} and more " * 20 for i in range(200)])), "blocks")
+    n_bytes = blocks.agg(F.sum(F.octet_length("words"))).first()[0]
+    known = spark.createDataFrame([(r.block, 2, b"x") for r in blocks.select("block").collect()], "block long, part int, bits binary")
+    for marks in (None, known):
+        tasks = phrases.marked_blocks(blocks, marks, n_bytes).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in tasks) == blocks.count() > 50
+        assert max(r["count"] for r in tasks) <= 15
