@@ -52,7 +52,8 @@ TEMPLATES = [*NOTICES, *_TEXTS.items(),
 THRESHOLD = 0.7
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
 # A term is letters and digits, joined by single dots or hyphens. All else stands between terms.
-_BETWEEN = r"[^a-z0-9]{2,}|[^a-z0-9.-]|^[.-]|[.-]$"
+# Every match begins with the same class, so that the search passes over letters quickly.
+_BETWEEN = r"[^a-z0-9](?:[^a-z0-9]+|(?<![.-])|(?<=^[.-])|$)"
 
 
 def _terms(text):

@@ -4,9 +4,12 @@ import collections
 import hashlib
 import math
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from closingbell.llm import licences
 from closingbell.llm.language import learn_languages, predict_language
 from closingbell.llm.licences import TEMPLATES, scan_licences
 from closingbell.llm.mixing import mix_sources
@@ -184,6 +187,19 @@ def test_common_words_beside_a_notice_weigh_little(spark):
     assert rows[0].similarity > 0.95
 
 
+def test_terms_of_licences(spark):
+    texts = {"a.b c-d": ["a.b", "c-d"], ".a-": ["a"], "a..b.-c": ["a", "b", "c"], "a. b\n-c.\n": ["a", "b", "c"], "Été v2.0, (x)": ["t", "v2.0", "x"], "-": [], "": []}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", licences._terms(F.col("text")).alias("terms")).collect()
+    assert {r.text: r.terms for r in rows} == texts
+    assert {t: [x for x in re.split(licences._BETWEEN, t.lower()) if x] for t in texts} == texts
+
+
+def test_letters_are_passed_over_at_once():
+    """The pattern between terms begins with one class, not with alternatives that are each tried at every letter."""
+    first = re._parser.parse(licences._BETWEEN)[0]
+    assert str(first[0]) == "IN"
+
+
 def test_licence_texts_and_wrapped_headers(spark):
     full = {name: text for name, text in TEMPLATES if len(text) > 1000}
     files = [(f"{name}/LICENSE", f"Copyright (c) 2020 Some Body\n\n{text}") for name, text in full.items()]
