@@ -10,6 +10,8 @@ the whole mix, and no two shards receive the same draw.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -93,7 +95,7 @@ def split_quotas(quotas: DataFrame, shards: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, shards: int = 8, max_repeats: int = MAX_REPEATS,
-                docs_per_block: int = DOCS_PER_BLOCK) -> DataFrame:
+                docs_per_block: int = DOCS_PER_BLOCK, keep: Sequence[str] = ()) -> DataFrame:
     """Decides how many words of each document the mix takes, and into which shards.
 
     Returns a row per input row: ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of its
@@ -102,12 +104,14 @@ def mix_sources(docs: DataFrame, shards: int = 8, max_repeats: int = MAX_REPEATS
     shuffle a shard by any hash of doc_id). Choices depend only on doc_id and source, so reruns agree.
     Null and empty texts have size 0 and are never drawn; a null source is a source of its own; an
     empty table gives an empty result. Rows that repeat a doc_id are separate documents.
+
+    ``keep`` names columns of ``docs`` to return as well. They stay where they are read, except in the one
+    block per source that the mix takes in part.
     """
-    name = F.concat(F.lit("="), F.col("source"))
-    sizes = stored(
-        docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                    F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-        .withColumn("key", F.coalesce(name, F.lit("null"))), "mix")
+    source = F.col("source").cast("string")
+    key = F.coalesce(F.concat(F.lit("="), source), F.lit("null")).alias("key")
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+    sizes = stored(docs.select("doc_id", source.alias("source"), size, key), "mix")
     totals = sizes.groupBy("key", "source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs"))
     plan = stored(
         source_targets(totals, max_repeats)
@@ -118,8 +122,11 @@ def mix_sources(docs: DataFrame, shards: int = 8, max_repeats: int = MAX_REPEATS
         .withColumn("n_blocks", F.ceil(F.col("docs") / docs_per_block))
         .drop("source"), "mix-plan")
 
-    dealt = sizes.join(plan.select("key", "n_blocks"), "key").withColumn(
-        "block", F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("n_blocks")))
+    def deal(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(plan.select("key", "n_blocks")), "key").withColumn(
+            "block", F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("n_blocks")))
+
+    dealt = deal(sizes)
     permuted = W.partitionBy("key").orderBy(F.xxhash64("key", "block"), "block")
     blocks = (dealt.groupBy("key", "block").agg(F.sum("size").alias("block_size"))
               .join(plan, "key")
@@ -141,7 +148,11 @@ def mix_sources(docs: DataFrame, shards: int = 8, max_repeats: int = MAX_REPEATS
               .select("key", "shard", F.explode(F.sequence(F.col("until") - F.col("n") + 1, F.col("until"))).alias("unit")))
     homes = (units.join(places, ["key", "unit"]).groupBy("key", "block")
              .agg(F.sort_array(F.collect_list(F.struct("draw", "shard")))["shard"].alias("shards")))
-    drawn = dealt.join(blocks.join(homes, ["key", "block"], "left"), ["key", "block"])
+    placed = blocks.join(homes, ["key", "block"], "left")
+    if keep:
+        # The blocks are few, so they are broadcast to the kept columns.
+        dealt, placed = deal(docs.select("doc_id", size, key, F.struct(*keep).alias("kept"))), F.broadcast(placed)
+    drawn = dealt.join(placed, ["key", "block"])
 
     cut = (F.col("extra") > 0) & (F.col("extra") < F.col("block_size"))
     in_block = W.partitionBy("key", "block").orderBy(F.xxhash64("doc_id", F.lit("draw")), "doc_id")
@@ -155,7 +166,8 @@ def mix_sources(docs: DataFrame, shards: int = 8, max_repeats: int = MAX_REPEATS
         (F.col("passes") * F.col("size") + F.col("extra_words")).cast("long").alias("taken"),
         F.when(F.col("size") > 0, F.col("passes")).otherwise(0).cast("int").alias("full_passes"),
         F.col("extra_words").cast("long").alias("extra_words"),
-        F.slice(F.coalesce("shards", F.array().cast("array<int>")), F.lit(1), draws.cast("int")).alias("shards"))
+        F.slice(F.coalesce("shards", F.array().cast("array<int>")), F.lit(1), draws.cast("int")).alias("shards"),
+        *[F.col("kept")[c].alias(c) for c in keep])
 
 
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:

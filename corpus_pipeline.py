@@ -19,6 +19,8 @@ from closingbell.llm.packing import pack_documents
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 KEYED = [*COLUMNS, "row_key"]
+# Most row keys that are broadcast, some 50 bytes each in memory.
+BROADCAST_MAX_KEYS = 2_000_000
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -32,6 +34,16 @@ def by_row(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", F.col("row_key"))
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents but for those with the given row keys.
+
+    The keys go to the texts, which stay where they are read; only for very many keys are the texts shuffled.
+    """
+    dropped = stored(dropped, "dropped")
+    few = dropped.count() <= BROADCAST_MAX_KEYS
+    return docs.join(F.broadcast(dropped) if few else dropped, "row_key", "left_anti").select(KEYED)
+
+
 def readable_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no recognisable language; ``lang`` becomes the predicted language.
 
@@ -48,14 +60,12 @@ def readable_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def first_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    dropped = exact_duplicates(by_row(docs)).filter("not kept").select(F.col("doc_id").alias("row_key"))
-    return docs.join(dropped, "row_key", "left_anti").select(KEYED)
+    return without(docs, exact_duplicates(by_row(docs)).filter("not kept").select(F.col("doc_id").alias("row_key")))
 
 
 def first_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    dropped = near_duplicates(by_row(docs)).filter("component_id != doc_id").select(F.col("doc_id").alias("row_key"))
-    return docs.join(dropped, "row_key", "left_anti").select(KEYED)
+    return without(docs, near_duplicates(by_row(docs)).filter("component_id != doc_id").select(F.col("doc_id").alias("row_key")))
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +74,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     A document drawn several times gives as many rows. The one on the edge of its source's target gives its
     first words only.
     """
-    draws = stored(mix_sources(by_row(docs)).filter("taken > 0")
-                   .select(F.col("doc_id").alias("row_key"), "size", "full_passes", "extra_words"), "mix-draws")
+    drawn = mix_sources(by_row(docs.withColumn("id", F.col("doc_id"))), keep=["id", "text", "lang", "source"])
     # Each part is a word and the blanks after it; blanks at the start of the text are a part of their own.
     parts = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     leading = F.rlike("text", F.lit(r"^[\x20\x09-\x0D]")).cast("int")
@@ -73,7 +82,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     cut = (F.col("extra_words") > 0) & (F.col("extra_words") < F.col("size"))
     last = F.when(cut, beginning).when(F.col("extra_words") > 0, F.col("text"))
     texts = F.concat(F.array_repeat("text", F.col("full_passes")), F.when(last.isNotNull(), F.array(last)).otherwise(F.array().cast("array<string>")))
-    return (docs.join(draws, "row_key").select("doc_id", F.explode(texts).alias("text"), "lang", "source")
+    return (drawn.select(F.col("id").alias("doc_id"), F.explode(texts).alias("text"), "lang", "source")
             .withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS))
 
 
